@@ -59,3 +59,25 @@ def is_weekend(d: Column) -> Column:
 
 def days_in_span(start: dt.date, end: dt.date) -> int:
     return (end - start).days + 1
+
+
+def parse_years(spec) -> list[int] | None:
+    """Years from a list of years and inclusive ranges ('2021-2023'); None for 'all'."""
+    if spec == "all" or spec is None:
+        return None
+    if isinstance(spec, (int, str)):
+        spec = [spec]
+    years = set()
+    for item in spec:
+        if isinstance(item, int):
+            years.add(item)
+            continue
+        text = str(item).strip()
+        if text == "all":
+            return None
+        if "-" in text:
+            lo, hi = (int(p) for p in text.split("-", 1))
+            years.update(range(min(lo, hi), max(lo, hi) + 1))
+        else:
+            years.add(int(text))
+    return sorted(years)

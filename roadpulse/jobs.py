@@ -25,7 +25,7 @@ from roadpulse.operators.versions import station_versions
 from roadpulse.plans import monitoring, reports, views
 from roadpulse.plans.model import Warehouse, latest_batch_id
 from roadpulse.session import apply_job_settings
-from roadpulse.sources import tables
+from roadpulse.sources import files, landed, tables
 
 # --------------------------------------------------------------------------
 # Generated dimensions
@@ -355,3 +355,54 @@ def rollup_matches_fact(spark: SparkSession, root: str) -> DataFrame:
 def station_version_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Per station: versions, current versions, breaks and an ok flag."""
     return monitoring.station_version_integrity(station_scd2_history(spark, root))
+
+
+# --------------------------------------------------------------------------
+# Landed files
+
+
+def copy_hourly_files(spark: SparkSession, root: str, batch_id: str = landed.DEFAULT_BATCH_ID,
+                      run_ts: dt.datetime = landed.DEFAULT_RUN_TS) -> DataFrame:
+    """Typed raw reading rows of every landed hourly file line that loads."""
+    apply_job_settings(spark)
+    accepted, _ = landed.parse_hourly_lines(tables.landed_lines(spark, root), batch_id, run_ts)
+    return accepted
+
+
+def copy_meta_files(spark: SparkSession, root: str, batch_id: str = landed.DEFAULT_BATCH_ID,
+                    run_ts: dt.datetime = landed.DEFAULT_RUN_TS) -> DataFrame:
+    """Typed raw metadata rows of every landed metadata file line that loads."""
+    apply_job_settings(spark)
+    accepted, _ = landed.parse_meta_lines(tables.landed_lines(spark, root), batch_id, run_ts)
+    return accepted
+
+
+def rejected_hourly_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed hourly lines the load rejects, with the first reason."""
+    apply_job_settings(spark)
+    _, rejected = landed.parse_hourly_lines(tables.landed_lines(spark, root))
+    return rejected
+
+
+def copy_load_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: lines parsed, rows loaded and rejected, status and first bad line."""
+    apply_job_settings(spark)
+    return landed.copy_results(tables.landed_lines(spark, root))
+
+
+def ingest_new_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed hourly and metadata files that still need loading, with the reason."""
+    apply_job_settings(spark)
+    return files.new_files(tables.landed_files(spark, root), tables.load_log(spark, root))
+
+
+def file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files and bytes per kind and year."""
+    apply_job_settings(spark)
+    return files.file_inventory(tables.landed_files(spark, root))
+
+
+def backfill_years(spark: SparkSession, root: str, years="all") -> DataFrame:
+    """Landed files of the requested years (default: every year found)."""
+    apply_job_settings(spark)
+    return files.files_of_years(spark, tables.landed_files(spark, root), years)

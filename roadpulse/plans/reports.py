@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import calendar as cal
+from roadpulse.functions.calendar import parse_years
 from roadpulse.functions.measures import exact_mean
 from roadpulse.plans.views import bottleneck_order
 
@@ -30,28 +31,6 @@ def weekday_vs_weekend(day_night: DataFrame) -> DataFrame:
             .agg(F.sum("avg_delay_min_per_veh").alias("delay_sum")))
 
 
-def parse_years(spec) -> list[int] | None:
-    """Years from a list of years and inclusive ranges ('2021-2023'); None for 'all'."""
-    if spec == "all" or spec is None:
-        return None
-    if isinstance(spec, (int, str)):
-        spec = [spec]
-    years = set()
-    for item in spec:
-        if isinstance(item, int):
-            years.add(item)
-            continue
-        text = str(item).strip()
-        if text == "all":
-            return None
-        if "-" in text:
-            lo, hi = (int(p) for p in text.split("-", 1))
-            years.update(range(min(lo, hi), max(lo, hi) + 1))
-        else:
-            years.add(int(text))
-    return sorted(years)
-
-
 def raw_rows_by_year(spark, raw: DataFrame, years) -> DataFrame:
     """Raw reading rows per requested year, 0 for a year without rows."""
     wanted = parse_years(years) or []
