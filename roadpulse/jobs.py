@@ -22,9 +22,10 @@ from roadpulse.operators.rollup import refresh_rows, refreshed_in_load_order
 from roadpulse.operators.stations import (changed_station_attributes, freeway_pairs,
                                           latest_station_attributes, number_rows)
 from roadpulse.operators.versions import station_versions
-from roadpulse.plans import monitoring, reports, views
+from roadpulse.plans import load, monitoring, reports, views
 from roadpulse.plans.model import Warehouse, latest_batch_id
-from roadpulse.session import apply_job_settings
+from roadpulse.schemas import ROLLUP_COLUMNS
+from roadpulse.session import apply_job_settings, fresh_scratch_folder
 from roadpulse.sources import files, landed, tables
 
 # --------------------------------------------------------------------------
@@ -406,3 +407,75 @@ def backfill_years(spark: SparkSession, root: str, years="all") -> DataFrame:
     """Landed files of the requested years (default: every year found)."""
     apply_job_settings(spark)
     return files.files_of_years(spark, tables.landed_files(spark, root), years)
+
+
+# --------------------------------------------------------------------------
+# Stored warehouse loads
+
+
+def _stored_warehouse(spark: SparkSession, folder: str | None) -> load.StoredWarehouse:
+    return load.StoredWarehouse(spark, folder or fresh_scratch_folder(spark, "warehouse"))
+
+
+def run_batch(spark: SparkSession, root: str, batch_id: str = "full-load",
+              run_ts: dt.datetime = dt.datetime(2026, 1, 15, 2, 0, 0),
+              folder: str | None = None, with_metadata: bool = True) -> DataFrame:
+    """Load every raw reading (and snapshot) as one batch into an empty warehouse.
+
+    Returns the stored daily rollup. The warehouse goes to ``folder`` or to a
+    new folder under the shared checkpoint root.
+    """
+    apply_job_settings(spark)
+    wh = _stored_warehouse(spark, folder)
+    raw = tables.hour_readings(spark, root).withColumn("ingest_batch_id", F.lit(batch_id))
+    meta = tables.station_snapshots(spark, root).withColumn("ingest_batch_id", F.lit(batch_id))
+    load.run_batch(wh, raw, batch_id, run_ts, meta if with_metadata else None)
+    return wh.read("rollup").select(*ROLLUP_COLUMNS, "ingest_batch_id")
+
+
+def _replayed_fact(wh: load.StoredWarehouse) -> DataFrame:
+    return wh.read("fact").select("station_id", "version_from", "sample_datetime",
+                                  "ingest_batch_id", "district", "date_key", "avg_speed_mph",
+                                  "total_flow_veh", "delay_veh_hours", "vmt")
+
+
+def run_all_batches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replay every batch in load order through the whole load; returns the stored fact
+    with each row's station version start."""
+    apply_job_settings(spark)
+    wh = _stored_warehouse(spark, folder)
+    load.replay(wh, tables.hour_readings(spark, root), tables.station_snapshots(spark, root))
+    return _replayed_fact(wh)
+
+
+def station_scd2_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Replay every batch's station step in load order; returns the stored station dimension.
+
+    The dimension is written after each batch, from the per-station latest
+    attributes kept alongside it.
+    """
+    apply_job_settings(spark)
+    wh = _stored_warehouse(spark, folder)
+    load.replay(wh, tables.hour_readings(spark, root), steps=("stations",))
+    return wh.read("dim_station").select(
+        "station_sk", "station_id", "effective_from", "effective_to", "is_current", "freeway",
+        "direction_of_travel", "district", "station_type")
+
+
+def recovered_batch(runs: DataFrame) -> str | None:
+    """The first batch (by schedule) with a failed attempt followed by a success."""
+    rows = (monitoring.run_attempts(runs).filter("recovered")
+            .orderBy("first_started").select("ingest_batch_id").limit(1).collect())
+    return rows[0][0] if rows else None
+
+
+def restart_failed_run(spark: SparkSession, root: str, batch_id: str | None = None,
+                       stop_after: str = "fact", folder: str | None = None) -> DataFrame:
+    """Replay batches up to the retried batch, whose first attempt stops after
+    ``stop_after`` and is rerun under the same id; returns that batch's fact rows."""
+    apply_job_settings(spark)
+    b = batch_id or recovered_batch(tables.load_runs(spark, root))
+    wh = _stored_warehouse(spark, folder)
+    load.replay(wh, tables.hour_readings(spark, root), tables.station_snapshots(spark, root),
+                until=b, interrupt=(b, stop_after))
+    return _replayed_fact(wh).filter(F.col("ingest_batch_id") == F.lit(b))
