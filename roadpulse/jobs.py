@@ -479,3 +479,26 @@ def restart_failed_run(spark: SparkSession, root: str, batch_id: str | None = No
     load.replay(wh, tables.hour_readings(spark, root), tables.station_snapshots(spark, root),
                 until=b, interrupt=(b, stop_after))
     return _replayed_fact(wh).filter(F.col("ingest_batch_id") == F.lit(b))
+
+
+def season_aware_daylight(spark: SparkSession, root: str) -> DataFrame:
+    """Daylight against night by district and date, split at each date's sunrise and sunset."""
+    w = Warehouse(spark, root)
+    return views.season_aware_day_vs_night(w.fact(), views.district_places(w.latest_snapshots()),
+                                           w.dim_date(), w.dim_district())
+
+
+def publish_view_extracts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Register the five views by name, save the two hourly-grain views as extracts,
+    and report each view's row count."""
+    apply_job_settings(spark)
+    published = {
+        "wait_by_freeway_hour": wait_by_freeway_hour(spark, root),
+        "holiday_vs_normal": holiday_vs_normal(spark, root),
+        "day_vs_night": day_vs_night(spark, root),
+        "top_bottlenecks": top_bottlenecks(spark, root),
+        "district_summary": district_summary(spark, root),
+    }
+    extracts = load.publish_views(spark, published, ("wait_by_freeway_hour", "day_vs_night"),
+                                  folder or fresh_scratch_folder(spark, "extracts"))
+    return extracts

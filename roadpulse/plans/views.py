@@ -167,3 +167,55 @@ def station_listing(attrs: DataFrame, enriched: DataFrame) -> DataFrame:
     return (attrs.select("station_id", "freeway", "direction_of_travel", "district",
                          F.col("lane_type").alias("station_type"))
             .join(meta, "station_id", "left"))
+
+
+def season_aware_day_vs_night(fact: DataFrame, places: DataFrame, dim_date: DataFrame,
+                              dim_district: DataFrame) -> DataFrame:
+    """Daylight against night by date and district, split at each date's sunrise and sunset.
+
+    ``places`` gives one ``latitude``/``longitude`` per district. Sun times are
+    computed once per (date, district) pair, a set bounded by the calendar
+    times twelve districts, and broadcast back to the readings. An hour counts
+    as daylight when its midpoint falls between sunrise and sunset; outside the
+    calendar, or without coordinates, the fixed daylight hours apply.
+    """
+    from roadpulse.functions import solar
+    facts = _in_districts(fact)
+    pairs = (facts.select("date_key", "district").distinct()
+             .join(F.broadcast(places), "district", "left")
+             .join(F.broadcast(dim_date.select("date_key", "full_date")), "date_key"))
+    real = (F.col("date_key") != cal.UNKNOWN_DATE_KEY) & F.col("latitude").isNotNull()
+    d, lat, lon = F.col("full_date"), F.col("latitude"), F.col("longitude")
+    sun = pairs.select("date_key", "district",
+                       F.when(real, solar.sunrise(d, lat, lon)).alias("sunrise"),
+                       F.when(real, solar.sunset(d, lat, lon)).alias("sunset"))
+    midpoint = F.col("sample_datetime") + F.expr("INTERVAL 30 MINUTES")
+    by_sun = (midpoint >= F.col("sunrise")) & (midpoint < F.col("sunset"))
+    tc = F.when(F.col("sunrise").isNull(), time_class(F.col("hour_of_day"))).otherwise(
+        F.when(by_sun, "DAYLIGHT").otherwise("NIGHT"))
+    agg = (facts.join(F.broadcast(sun), ["date_key", "district"])
+           .withColumn("time_class", tc)
+           .groupBy("date_key", "district", "time_class")
+           .agg(F.min("sunrise").alias("sunrise"), F.min("sunset").alias("sunset"),
+                _mean_double("avg_speed_mph").alias("avg_speed_mph"),
+                _mean_double("delay_min_per_veh").alias("avg_delay_min_per_veh"),
+                F.sum("delay_veh_hours").alias("total_delay_veh_hours"),
+                F.sum("total_flow_veh").alias("total_flow_veh"),
+                F.count(F.lit(1)).alias("hourly_rows")))
+    dates = F.broadcast(dim_date.select("date_key", "full_date", "year", "month", "day_name"))
+    districts = F.broadcast(dim_district.select(F.col("district").cast("int").alias("district"),
+                                                "district_name", "region"))
+    return (agg.join(dates, "date_key").join(districts, "district")
+            .select("full_date", "year", "month", "day_name", "district", "district_name",
+                    "region", "time_class", "sunrise", "sunset", "avg_speed_mph",
+                    "avg_delay_min_per_veh", "total_delay_veh_hours", "total_flow_veh",
+                    "hourly_rows"))
+
+
+def district_places(snapshot: DataFrame) -> DataFrame:
+    """Mean station coordinates per district, from latest snapshots (one row per district)."""
+    return (snapshot.filter(F.col("district").isNotNull() & F.col("latitude").isNotNull()
+                            & F.col("longitude").isNotNull())
+            .groupBy("district")
+            .agg(F.avg(F.col("latitude").cast("double")).alias("latitude"),
+                 F.avg(F.col("longitude").cast("double")).alias("longitude")))
