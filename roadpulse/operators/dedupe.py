@@ -5,14 +5,16 @@ batch, or a later batch resending corrected values. The kept copy is the most
 recently loaded one: greatest ``ingest_ts``, then ``file_name``, then
 ``file_row_number``.
 
-Both reductions are aggregations (``max`` over a struct that starts with the
-ordering fields), not windows: Spark combines them map-side, so a detector
-that floods one hour with thousands of rows never lands in one task whole.
+Both reductions cut each group map-side before the shuffle, so a detector
+that floods one hour with thousands of rows never lands in one task whole:
+``row_number() = 1`` is planned as a partial top-1 per key before the exchange
+and a final one after it; ``max`` over a struct led by the ordering fields is
+a partial and final aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.schemas import READING_COLUMNS
@@ -34,6 +36,14 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str],
                       *([count_as] if count_as else []))
 
 
+def top_per_key(df: DataFrame, keys: list[str], order: list[str], columns: list[str]) -> DataFrame:
+    """One row per ``keys``: the row with the greatest ``order`` values (``columns`` kept)."""
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
+    return (df.select(*columns, *[c for c in order if c not in columns],
+                      F.row_number().over(w).alias("_rank"))
+            .filter(F.col("_rank") == 1).select(*columns))
+
+
 def dedupe_readings(raw: DataFrame, count_copies: bool = False) -> DataFrame:
     """One row per (station_id, sample_datetime): the most recently loaded copy.
 
@@ -41,9 +51,11 @@ def dedupe_readings(raw: DataFrame, count_copies: bool = False) -> DataFrame:
     number of raw copies, with ``count_copies``).
     """
     payload = [c for c in READING_COLUMNS if c not in ("station_id", "sample_datetime")]
-    return latest_per_key(raw, ["station_id", "sample_datetime"], LOAD_ORDER,
-                          payload + ["ingest_batch_id"],
-                          count_as="n_raw" if count_copies else None)
+    keys = ["station_id", "sample_datetime"]
+    if count_copies:
+        return latest_per_key(raw, keys, LOAD_ORDER, payload + ["ingest_batch_id"],
+                              count_as="n_raw")
+    return top_per_key(raw, keys, LOAD_ORDER, keys + payload + ["ingest_batch_id"])
 
 
 def dedupe_batch(raw: DataFrame, batch_id: str) -> DataFrame:
