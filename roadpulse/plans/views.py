@@ -213,8 +213,8 @@ def season_aware_day_vs_night(fact: DataFrame, places: DataFrame, dim_date: Data
 
 
 def district_places(snapshot: DataFrame) -> DataFrame:
-    """Mean station coordinates per district, from latest snapshots (one row per district)."""
-    return (snapshot.filter(F.col("district").isNotNull() & F.col("latitude").isNotNull()
+    """Mean station coordinates per district 1-12, from latest snapshots (at most 12 rows)."""
+    return (snapshot.filter(F.col("district").between(1, 12) & F.col("latitude").isNotNull()
                             & F.col("longitude").isNotNull())
             .groupBy("district")
             .agg(F.avg(F.col("latitude").cast("double")).alias("latitude"),
