@@ -413,20 +413,22 @@ def backfill_years(spark: SparkSession, root: str, years="all") -> DataFrame:
 # Stored warehouse loads
 
 
-def _stored_warehouse(spark: SparkSession, folder: str | None) -> load.StoredWarehouse:
-    return load.StoredWarehouse(spark, folder or fresh_scratch_folder(spark, "warehouse"))
+def _stored_warehouse(spark: SparkSession, folder: str | None,
+                      grain: str = "month") -> load.StoredWarehouse:
+    return load.StoredWarehouse(spark, folder or fresh_scratch_folder(spark, "warehouse"), grain)
 
 
 def run_batch(spark: SparkSession, root: str, batch_id: str = "full-load",
               run_ts: dt.datetime = dt.datetime(2026, 1, 15, 2, 0, 0),
-              folder: str | None = None, with_metadata: bool = True) -> DataFrame:
+              folder: str | None = None, with_metadata: bool = True,
+              grain: str = "month") -> DataFrame:
     """Load every raw reading (and snapshot) as one batch into an empty warehouse.
 
     Returns the stored daily rollup. The warehouse goes to ``folder`` or to a
     new folder under the shared checkpoint root.
     """
     apply_job_settings(spark)
-    wh = _stored_warehouse(spark, folder)
+    wh = _stored_warehouse(spark, folder, grain)
     raw = tables.hour_readings(spark, root).withColumn("ingest_batch_id", F.lit(batch_id))
     meta = tables.station_snapshots(spark, root).withColumn("ingest_batch_id", F.lit(batch_id))
     load.run_batch(wh, raw, batch_id, run_ts, meta if with_metadata else None)
@@ -439,23 +441,25 @@ def _replayed_fact(wh: load.StoredWarehouse) -> DataFrame:
                                   "total_flow_veh", "delay_veh_hours", "vmt")
 
 
-def run_all_batches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def run_all_batches(spark: SparkSession, root: str, folder: str | None = None,
+                    grain: str = "month") -> DataFrame:
     """Replay every batch in load order through the whole load; returns the stored fact
     with each row's station version start."""
     apply_job_settings(spark)
-    wh = _stored_warehouse(spark, folder)
+    wh = _stored_warehouse(spark, folder, grain)
     load.replay(wh, tables.hour_readings(spark, root), tables.station_snapshots(spark, root))
     return _replayed_fact(wh)
 
 
-def station_scd2_merge(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+def station_scd2_merge(spark: SparkSession, root: str, folder: str | None = None,
+                       grain: str = "month") -> DataFrame:
     """Replay every batch's station step in load order; returns the stored station dimension.
 
     The dimension is written after each batch, from the per-station latest
     attributes kept alongside it.
     """
     apply_job_settings(spark)
-    wh = _stored_warehouse(spark, folder)
+    wh = _stored_warehouse(spark, folder, grain)
     load.replay(wh, tables.hour_readings(spark, root), steps=("stations",))
     return wh.read("dim_station").select(
         "station_sk", "station_id", "effective_from", "effective_to", "is_current", "freeway",
@@ -470,12 +474,13 @@ def recovered_batch(runs: DataFrame) -> str | None:
 
 
 def restart_failed_run(spark: SparkSession, root: str, batch_id: str | None = None,
-                       stop_after: str = "fact", folder: str | None = None) -> DataFrame:
+                       stop_after: str = "fact", folder: str | None = None,
+                       grain: str = "month") -> DataFrame:
     """Replay batches up to the retried batch, whose first attempt stops after
     ``stop_after`` and is rerun under the same id; returns that batch's fact rows."""
     apply_job_settings(spark)
     b = batch_id or recovered_batch(tables.load_runs(spark, root))
-    wh = _stored_warehouse(spark, folder)
+    wh = _stored_warehouse(spark, folder, grain)
     load.replay(wh, tables.hour_readings(spark, root), tables.station_snapshots(spark, root),
                 until=b, interrupt=(b, stop_after))
     return _replayed_fact(wh).filter(F.col("ingest_batch_id") == F.lit(b))

@@ -54,3 +54,15 @@ def new_files(listing: DataFrame, log: DataFrame) -> DataFrame:
     reason = (F.when(F.col("_failed"), "failed").when(F.col("_seen"), "changed").otherwise("new"))
     return (joined.filter(~F.coalesce(F.col("_loaded"), F.lit(False)))
             .select("path", "size_bytes", "modified_at", "kind", reason.alias("reason")))
+
+
+def list_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The landing-area listing of a folder (any depth): path, size, modification time.
+
+    The binary-file source is asked for metadata columns only, so no file
+    content is read.
+    """
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .select(F.col("path"), F.col("length").alias("size_bytes"),
+                       F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")))
+    return listing

@@ -46,3 +46,12 @@ def test_time_of_day_and_districts(spark):
     districts = {r["district"]: r for r in dims.dim_district(spark).collect()}
     assert len(districts) == 12 and 0 not in districts
     assert districts[7]["region"] == "SoCal" and districts[10]["hq_city"] == "Stockton"
+
+
+def test_insert_missing_and_upsert(spark):
+    from roadpulse.operators.merge import insert_missing, upsert
+    target = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    source = spark.createDataFrame([(2, "b"), (3, "c")], "k int, v string")
+    assert sorted(map(tuple, upsert(target, source, ["k"]).collect())) == [
+        (1, "a"), (2, "b"), (3, "c")]
+    assert [tuple(r) for r in insert_missing(target, source, ["k"]).collect()] == [(3, "c")]
