@@ -19,7 +19,8 @@ from roadpulse.operators.dedupe import batch_times, dedupe_batch as dedupe_one_b
 from roadpulse.operators.dedupe import dedupe_readings
 from roadpulse.operators.facts import flag_known_pairs, known_pairs_of, loss_reason
 from roadpulse.operators.rollup import refresh_rows, refreshed_in_load_order
-from roadpulse.operators.stations import (changed_station_attributes, freeway_pairs,
+from roadpulse.operators.stations import (changed_station_attributes,
+                                          current_attributes_from_raw, freeway_pairs,
                                           latest_station_attributes, number_rows)
 from roadpulse.operators.versions import station_versions
 from roadpulse.plans import load, monitoring, reports, views
@@ -100,8 +101,8 @@ def changed_stations(spark: SparkSession, root: str, batch_id: str | None = None
     raw = w.raw()
     b = _batch_or_latest(spark, raw, batch_id)
     t = raw.filter(F.col("ingest_batch_id") == b).agg(F.max("ingest_ts")).first()[0]
-    before = latest_station_attributes(dedupe_readings(raw.filter(F.col("ingest_ts") < F.lit(t))))
-    after = latest_station_attributes(dedupe_readings(raw.filter(F.col("ingest_ts") <= F.lit(t))))
+    before = current_attributes_from_raw(raw.filter(F.col("ingest_ts") < F.lit(t)))
+    after = current_attributes_from_raw(raw.filter(F.col("ingest_ts") <= F.lit(t)))
     return changed_station_attributes(before, after)
 
 

@@ -38,6 +38,21 @@ def latest_station_attributes(deduped: DataFrame) -> DataFrame:
                       "first_seen", "last_seen", "hours")
 
 
+def current_attributes_from_raw(raw: DataFrame) -> DataFrame:
+    """One row per station: tracked attributes of its latest reading, straight from raw rows.
+
+    The deduplicated row of a station's latest hour is the raw row with the
+    greatest (hour, load time, file, line), so no deduplication is needed: the
+    aggregation combines map-side to one row per station per task, and the
+    shuffle carries at most that.
+    """
+    order = ["sample_datetime", "ingest_ts", "file_name", "file_row_number"]
+    latest = F.max(F.struct(*[F.col(c) for c in order],
+                            *[F.col(c) for c in TRACKED_ATTRIBUTES])).alias("_l")
+    return (raw.groupBy("station_id").agg(latest)
+            .select("station_id", *[F.col(f"_l.{c}").alias(c) for c in TRACKED_ATTRIBUTES]))
+
+
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """One row per station: its latest snapshot (date, then load time, then file) and
     the number of distinct snapshot dates."""

@@ -3,8 +3,10 @@
 Analytic jobs that describe "the" fact or rollup use these functions: they
 derive staging, station attributes, the fact and the daily rollup straight
 from the raw tables, with no stored state. Station attributes are one row per
-station; they are materialised in the shared checkpoint folder so the
-route-pair list derived from them can be size-checked and broadcast cheaply.
+station, computed by a map-side-combined aggregation of the raw rows (no
+deduplication pass); they are materialised in the shared checkpoint folder so
+the route-pair list derived from them can be size-checked and broadcast
+cheaply, and the only large shuffle of a job is the deduplication itself.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from roadpulse.operators import dimensions as dims
 from roadpulse.operators.dedupe import batch_times, dedupe_readings
 from roadpulse.operators.facts import flag_known_pairs, fact_rows, known_pairs_of
 from roadpulse.operators.rollup import daily_rollup
-from roadpulse.operators.stations import (enrich_stations, latest_snapshot,
-                                          latest_station_attributes, standin_station_dimension)
+from roadpulse.operators.stations import (current_attributes_from_raw, enrich_stations,
+                                          latest_snapshot, standin_station_dimension)
 from roadpulse.session import apply_job_settings, shared_scratch_root
 from roadpulse.sources import tables
 
@@ -49,8 +51,9 @@ class Warehouse:
         return dedupe_readings(self.raw())
 
     def station_attributes(self) -> DataFrame:
+        """Current tracked attributes per station (from raw rows; no deduplication pass)."""
         if self._attrs is None:
-            self._attrs = materialise(latest_station_attributes(self.deduped()))
+            self._attrs = materialise(current_attributes_from_raw(self.raw()))
         return self._attrs
 
     def latest_snapshots(self) -> DataFrame:
