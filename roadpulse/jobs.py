@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import calendar as cal
 from roadpulse.operators import dimensions as dims
-from roadpulse.operators.dedupe import batch_times, dedupe_batch as dedupe_one_batch
+from roadpulse.operators.dedupe import dedupe_batch as dedupe_one_batch
 from roadpulse.operators.dedupe import dedupe_readings
 from roadpulse.operators.facts import flag_known_pairs, known_pairs_of, loss_reason
 from roadpulse.operators.rollup import refresh_rows, refreshed_in_load_order
@@ -344,7 +344,7 @@ def load_health_checks(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     flagged = flag_known_pairs(dedupe_readings(w.raw(), count_copies=True),
                                known_pairs_of(w.station_attributes()))
-    return monitoring.load_health_checks(w.raw(), flagged)
+    return monitoring.load_health_checks(flagged)
 
 
 def rollup_matches_fact(spark: SparkSession, root: str) -> DataFrame:
