@@ -208,3 +208,16 @@ def test_published_counts(spark, small_root):
            for r in jobs.publish_view_extracts(spark, small_root).collect()}
     assert got["day_vs_night"] == (jobs.day_vs_night(spark, small_root).count(), True)
     assert got["district_summary"][1] is False and len(got) == 5
+
+
+def test_period_filter_partitions_the_view(spark, small_root):
+    import datetime as dt
+    whole = sorted(map(tuple, jobs.day_vs_night(spark, small_root).collect()))
+    early = jobs.day_vs_night_for_period(spark, small_root, dt.date(1900, 1, 1),
+                                         dt.date(2022, 12, 31)).collect()
+    late = jobs.day_vs_night_for_period(spark, small_root, dt.date(2023, 1, 1),
+                                        dt.date(2030, 12, 31)).collect()
+    assert sorted(map(tuple, early + late)) == whole
+    one = jobs.day_vs_night_for_period(spark, small_root, dt.date(2023, 1, 1),
+                                       dt.date(2023, 12, 31), district=4).collect()
+    assert all(r["district"] == 4 and r["year"] == 2023 for r in one)
