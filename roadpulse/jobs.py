@@ -508,3 +508,9 @@ def publish_view_extracts(spark: SparkSession, root: str, folder: str | None = N
     extracts = load.publish_views(spark, published, ("wait_by_freeway_hour", "day_vs_night"),
                                   folder or fresh_scratch_folder(spark, "extracts"))
     return extracts
+
+
+def peak_period_delay_by_district(spark: SparkSession, root: str) -> DataFrame:
+    """Delay and mean speed per district, month and peak period (AM peak, midday, ...)."""
+    w = Warehouse(spark, root)
+    return views.peak_period_delay(w.fact(), w.dim_time_of_day(), w.dim_district())

@@ -219,3 +219,20 @@ def district_places(snapshot: DataFrame) -> DataFrame:
             .groupBy("district")
             .agg(F.avg(F.col("latitude").cast("double")).alias("latitude"),
                  F.avg(F.col("longitude").cast("double")).alias("longitude")))
+
+
+def peak_period_delay(fact: DataFrame, dim_time_of_day: DataFrame,
+                      dim_district: DataFrame) -> DataFrame:
+    """Delay and mean speed by district, year, month and peak period of the hour."""
+    periods = F.broadcast(dim_time_of_day.select("hour_of_day", "peak_period"))
+    agg = (_in_districts(fact).join(periods, "hour_of_day")
+           .groupBy(cal.year_of_key(F.col("date_key")).alias("year"),
+                    cal.month_of_key(F.col("date_key")).alias("month"), "district", "peak_period")
+           .agg(_mean_double("avg_speed_mph").alias("avg_speed_mph"),
+                F.sum("delay_veh_hours").alias("total_delay_veh_hours"),
+                F.count(F.lit(1)).alias("hourly_rows")))
+    districts = F.broadcast(dim_district.select(F.col("district").cast("int").alias("district"),
+                                                "district_name", "region"))
+    return agg.join(districts, "district").select(
+        "year", "month", "district", "district_name", "region", "peak_period",
+        "avg_speed_mph", "total_delay_veh_hours", "hourly_rows")

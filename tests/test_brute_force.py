@@ -221,3 +221,18 @@ def test_period_filter_partitions_the_view(spark, small_root):
     one = jobs.day_vs_night_for_period(spark, small_root, dt.date(2023, 1, 1),
                                        dt.date(2023, 12, 31), district=4).collect()
     assert all(r["district"] == 4 and r["year"] == 2023 for r in one)
+
+
+def test_peak_period_delay_adds_up(spark, small_root):
+    rows = jobs.peak_period_delay_by_district(spark, small_root).collect()
+    fact = jobs.load_fact_hourly(spark, small_root).toPandas()
+    fact = fact[fact["district"].between(1, 12)]
+    assert sum(r["hourly_rows"] for r in rows) == len(fact)
+    by_district = {}
+    for r in rows:
+        if r["total_delay_veh_hours"] is not None:
+            by_district[r["district"]] = by_district.get(r["district"], 0) + r["total_delay_veh_hours"]
+    expected = fact.dropna(subset=["delay_veh_hours"]).groupby("district")["delay_veh_hours"].sum()
+    assert {int(k): v for k, v in expected.items()} == by_district
+    assert {r["peak_period"] for r in rows} <= {"AM_PEAK", "MIDDAY", "PM_PEAK", "EVENING",
+                                                "OVERNIGHT"}
