@@ -21,7 +21,8 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGro
 CHECKED = ["load_fact_hourly", "daily_station_rollup", "day_vs_night", "wait_by_freeway_hour",
            "holiday_vs_normal", "top_bottlenecks", "district_summary", "copy_hourly_files",
            "corrected_readings", "batch_dedupe_stats", "station_scd2_history",
-           "rollup_matches_fact", "season_aware_daylight", "delay_p95_by_freeway"]
+           "rollup_matches_fact", "season_aware_daylight", "delay_p95_by_freeway",
+           "peak_period_delay_by_district"]
 
 
 def plan_text(df) -> str:
