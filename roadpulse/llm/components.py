@@ -1,0 +1,34 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadpulse.llm.storage import stored
+
+
+def connected_components(links: DataFrame, label: str) -> DataFrame:
+    """(node, component) for every node of ``links`` (left, right); the component is its smallest node.
+
+    Alternates large-star and small-star steps (Kiveris et al., 2014) until the
+    links form stars. A node with very many links is never gathered: each step
+    takes a minimum per node and joins it back.
+    """
+    links = stored(links.select(F.greatest("left", "right").alias("a"), F.least("left", "right").alias("b"))
+                   .where("a <> b").distinct(), label)
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = stored(large.distinct(), label)
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+        after = stored(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), label)
+        # Stars: every node has one link, and no centre has a link of its own.
+        counts = after.agg(F.count(F.lit(1)), F.countDistinct("a")).first()
+        if counts[0] == counts[1] and after.join(after.select(F.col("b").alias("a")), "a", "left_semi").isEmpty():
+            break
+        links = after
+    return after.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
