@@ -17,6 +17,8 @@ def connected_components(links: DataFrame, label: str) -> DataFrame:
     """
     links = stored(links.select(F.greatest("left", "right").alias("a"), F.least("left", "right").alias("b"))
                    .where("a <> b").distinct(), label)
+    if links.isEmpty():
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))

@@ -2,14 +2,15 @@
 
 Under each permutation both the smallest and the largest value of a set are
 kept, so half the hash evaluations fill a signature. Texts with the same set
-are one class from the start. Bands of a signature put classes in buckets; each
-class is first compared with the smallest class it meets there. Only classes of
-a bucket that are still apart after that are compared with one another.
+are one class from the start. Bands of a signature put classes in buckets. Within a
+bucket the signatures tell which classes may be similar; those form groups, and
+the whole shingle sets of a group decide. Tasks return links that connect their
+rows, at most one for each, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,8 +26,7 @@ from roadpulse.operators.joins import broadcast_if_small
 # band with probability (1 - 0.85**6)**40, below 1e-8.
 PERMUTATIONS, BANDS = 120, 40
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-# Classes of a bucket that one task compares with as many others; larger buckets are cut into
-# blocks, and every two blocks meet.
+# Rows of a bucket or group that are compared in one piece.
 BLOCK = 2000
 # Values kept for estimates have 8 bits. The estimate of similar sets lies within six standard
 # deviations of their similarity but for one pair in a billion.
@@ -74,65 +74,103 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
         sign, "doc_id long, n_shingles long, set_hash long, bands array<long>, marks binary")
 
 
-def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (left, right) whose whole shingle sets are similar enough.
+def _grow(size: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Smallest member of each member's component; ``alike`` tells which of some members match one.
 
-    ``texts`` holds (node, text); 100 * intersection >= percent * union.
+    A member is compared only with those that no component has taken yet.
     """
-    pairs = stored(pairs, "near-pairs")
-    nodes = stored(pairs.select(F.explode(F.array("left", "right")).alias("node")).distinct(), "near-nodes")
-    needed = stored(texts.join(broadcast_if_small(nodes), "node", "left_semi"), "near-texts")
-    left = needed.select(F.col("node").alias("left"), F.col("text").alias("left_text"))
-    right = needed.select(F.col("node").alias("right"), F.col("text").alias("right_text"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, held = None, None
-        for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            for i, (a, b) in enumerate(zip(batch["left_text"], batch["right_text"])):
-                if a != last:
-                    last, held = a, shingles(a, words)
-                other = shingles(b, words)
-                common = len(np.intersect1d(held, other, assume_unique=True))
-                keep[i] = 100 * common >= percent * (len(held) + len(other) - common)
-            yield batch.loc[keep, ["left", "right"]]
+    lead = np.full(size, -1)
+    free = np.arange(size)
+    while len(free):
+        first, free = free[0], free[1:]
+        lead[first], waiting = first, [first]
+        while waiting and len(free):
+            taken = alike(waiting.pop(), free)
+            lead[free[taken]] = first
+            waiting += free[taken].tolist()
+            free = free[~taken]
+    return lead
+
+
+def _in_blocks(groups: DataFrame, group: str, size: str) -> DataFrame:
+    """Deal rows to tasks so that any two rows of one group meet, without a task growing with its group.
+
+    A group of up to BLOCK rows stays whole. A larger one is cut into blocks, and
+    every pair of blocks is worked on by itself. Adds ``unit``, the rows to
+    compare with each other, and ``chunk``, the units that share a task.
+    """
+    blocks = F.ceil(F.col(size) / BLOCK).cast("int")
+    cut = groups.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    unit = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
+    return met.withColumn("unit", unit)
+
 
-    return pairs.join(right, "right").join(left, "left").select(
-        "left", "right", "left_text", "right_text").mapInPandas(compare, "left long, right long")
+def _chunked(rows: DataFrame, count: int, rows_each: int) -> DataFrame:
+    return rows.withColumn("chunk", F.pmod("unit", F.lit(max(1, count // rows_each))))
 
 
-def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket's classes in different components whose signatures look similar.
+def _links(rows: pd.DataFrame, compare: Callable[[pd.DataFrame], Callable]) -> pd.DataFrame:
+    """Each node of a unit with the smallest node it is connected to there."""
+    rows = rows.sort_values(["unit", "node"], ignore_index=True)
+    nodes = rows["node"].to_numpy()
+    cuts = np.flatnonzero(np.diff(rows["unit"].to_numpy())) + 1
+    lead = np.arange(len(rows))
+    alike = compare(rows)
+    for start, stop in zip(np.append(0, cuts), np.append(cuts, len(rows))):
+        if stop - start > 1:
+            lead[start:stop] = start + _grow(stop - start, lambda i, them: alike(start + i, start + them))
+    linked = np.flatnonzero(nodes[lead] != nodes)
+    return pd.DataFrame({"left": nodes[lead[linked]], "right": nodes[linked]})
 
-    A bucket of m classes is cut into blocks; for m above BLOCK every pair of
-    blocks is a group of its own, so no task holds more than two blocks.
+
+def candidate_links(members: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of a bucket whose signatures look similar enough.
+
+    ``members`` holds (band, members, node, n_shingles, marks).
     """
     share = percent / 100
     least = share - _DEVIATIONS * (share * (1 - share) / (2 * PERMUTATIONS)) ** 0.5
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    block = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    rows = members.withColumn("block", block).withColumn("blocks", blocks).withColumn("other", other).select(
-        "band", "node", "component", "n_shingles", "marks", "block",
-        F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-
-    def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("node")
-        left = rows[rows["block"] == rows["first"]]
-        right = rows[rows["block"] == rows["second"]]
-        marks = np.frombuffer(b"".join(right["marks"]), np.uint8).reshape(len(right), -1)
-        nodes, parts, sizes = (right[c].to_numpy() for c in ("node", "component", "n_shingles"))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        for node, part, size, own in zip(left["node"], left["component"], left["n_shingles"], left["marks"]):
-            fits = np.flatnonzero((parts != part) & (100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)))
+
+    def by_marks(rows: pd.DataFrame) -> Callable:
+        marks = np.frombuffer(b"".join(rows["marks"]), np.uint8).reshape(len(rows), -1)
+        sizes = rows["n_shingles"].to_numpy()
+
+        def alike(one: int, them: np.ndarray) -> np.ndarray:
+            fits = 100 * np.minimum(sizes[them], sizes[one]) >= percent * np.maximum(sizes[them], sizes[one])
+            return fits & ((marks[them] == marks[one]).mean(axis=1) >= least)
+        return alike
+
+    dealt = _chunked(_in_blocks(members, "band", "members"), members.count(), 20_000)
+    return dealt.select("chunk", "unit", "node", "n_shingles", "marks").groupBy("chunk").applyInPandas(
+        lambda rows: _links(rows, by_marks), "left long, right long").distinct()
+
+
+def confirmed_links(texts: DataFrame, count: int, words: int, percent: int) -> DataFrame:
+    """Links that connect all texts of a group whose whole shingle sets are similar enough.
+
+    ``texts`` holds (group, members, node, text); 100 * intersection >= percent * union.
+    """
+    def by_sets(rows: pd.DataFrame) -> Callable:
+        found = [shingles(t, words) for t in rows["text"]]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+
+        def alike(one: int, them: np.ndarray) -> np.ndarray:
+            out = np.zeros(len(them), bool)
+            fits = np.flatnonzero((100 * np.minimum(sizes[them], sizes[one]) >= percent * np.maximum(sizes[them], sizes[one]))
+                                  & (sizes[them] > 0))
             if len(fits):
-                alike = (marks[fits] == np.frombuffer(own, np.uint8)).mean(axis=1) >= least
-                hits = nodes[fits[alike]]
-                found.append((np.full(len(hits), node), hits))
-        a, b = (np.concatenate(x) for x in zip(*found))
-        return pd.DataFrame({"left": np.minimum(a, b), "right": np.maximum(a, b)})
+                others = np.concatenate([found[i] for i in them[fits]])
+                at = np.minimum(np.searchsorted(found[one], others), sizes[one] - 1)
+                begin = np.cumsum(sizes[them[fits]]) - sizes[them[fits]]
+                common = np.add.reduceat((found[one][at] == others).astype(np.int64), begin)
+                out[fits] = 100 * common >= percent * (sizes[one] + sizes[them[fits]] - common)
+            return out
+        return alike
 
-    return rows.groupBy("band", "first", "second").applyInPandas(pairs, "left long, right long").distinct()
+    dealt = _chunked(_in_blocks(texts, "group", "members"), count, 2_000)
+    return dealt.select("chunk", "unit", "node", "text").groupBy("chunk").applyInPandas(
+        lambda rows: _links(rows, by_sets), "left long, right long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -140,40 +178,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns doc_id, n_shingles, component_id (smallest doc_id reachable) and
     kept (doc_id is the component's). Texts without words, null or empty, are
-    linked with nothing. Repeated rows share their component; of rows with one
-    doc_id and different texts each row has its own. A null doc_id is its own
-    component unless linked. Other columns are not read.
+    linked with nothing. A doc_id is one node of the graph, however many rows
+    it has; rows without one are components of their own. An empty table gives
+    an empty result; other columns are not read.
     """
     signed = stored(signatures(docs, words), "near-signatures")
-    # One node for each distinct shingle set: the smallest doc_id that has it.
+    # One class for each distinct shingle set, named by the smallest doc_id that has it.
     classes = stored(signed.where("set_hash is not null and doc_id is not null").groupBy("set_hash").agg(
-        F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("rows")), "near-classes")
-    nodes = signed.join(classes, "set_hash").where("doc_id = node").dropDuplicates(["set_hash"])
-    # Rows that repeat a doc_id with other texts would mix up their nodes: number those sets apart.
-    nodes = stored(nodes.select("set_hash", "node", "n_shingles", "bands", "marks"), "near-node-table")
+        F.min("doc_id").alias("node")), "near-classes")
+    nodes = stored(signed.join(classes, "set_hash").where("doc_id = node").dropDuplicates(["set_hash"]).select(
+        "node", "n_shingles", "bands", "marks"), "near-nodes")
     buckets = nodes.select("node", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("members")).where(
-        "members > 1")
-    members = stored(buckets.join(shared, "band"), "near-buckets")
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
-
-    to_first = members.where("node <> first").groupBy("node").agg(F.min("first").alias("left")).select(
-        "left", F.col("node").alias("right"))
-    links = stored(confirm(to_first, texts, words, percent), "near-links")
-    parts = stored(connected_components(links, "near-parts"), "near-components")
-
-    placed = members.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = stored(placed.select("band", "node", "component"), "near-placed")
-    apart = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"),
-                                       F.count(F.lit(1)).alias("members")).where("a <> b").select("band", "members")
-    rest = placed.join(apart, "band").join(nodes.select("node", "n_shingles", "marks"), "node")
-    more = stored(confirm(_across(rest, percent), texts, words, percent), "near-more-links")
-    if not more.isEmpty():
-        parts = stored(connected_components(links.unionByName(more), "near-parts"), "near-components")
-
-    resolved = classes.join(parts, "node", "left").select(
-        "set_hash", F.coalesce("component", "node").alias("component_id"))
-    return signed.join(stored(resolved, "near-resolved"), "set_hash", "left").select(
+    shared = buckets.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    members = stored(buckets.join(shared, "band").join(nodes.select("node", "n_shingles", "marks"), "node"), "near-buckets")
+
+    # Classes that may be connected form groups; the whole texts of each group decide.
+    groups = connected_components(candidate_links(members, percent), "near-candidates")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    groups = stored(groups.join(sizes, "component").select("node", F.col("component").alias("group"), "members"), "near-groups")
+    texts = docs.select(F.col("doc_id").alias("node"), "text").join(broadcast_if_small(groups), "node")
+    links = confirmed_links(texts, groups.count(), words, percent)
+    # Texts that share a set are linked through their class.
+    parts = connected_components(links, "near-links")
+
+    resolved = stored(classes.join(parts, "node", "left").select(
+        "set_hash", F.coalesce("component", "node").alias("component_id")), "near-resolved")
+    return signed.join(resolved, "set_hash", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 

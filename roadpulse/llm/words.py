@@ -20,11 +20,10 @@ from tokenizers import Tokenizer
 from roadpulse.llm.pair_merge import MergeTable, merge
 
 # Words kept by a worker; the table starts anew when it is full, which changes no result.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
 LONGEST_KEPT = 40
 CHARACTERS_AT_ONCE = 4_000_000
 _LETTERS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+")
-_TAILED = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u00ff]+)([.,;:!?]+)")
 
 
 class WordEncoder:
@@ -69,8 +68,11 @@ class WordEncoder:
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         """A word before closing punctuation has its own ids, then those of the punctuation."""
-        parts = {w: m.groups() if (m := _TAILED.fullmatch(w)) else (w,) for w in words}
-        new = {p for pair in parts.values() for p in pair if p not in self._known}
+        parts = {}
+        for w in words:
+            stem = w.rstrip(".,;:!?")
+            parts[w] = (stem, w[len(stem):]) if stem != w and _LETTERS.fullmatch(stem) else (w,)
+        new = {p for pair in parts.values() for p in pair}.difference(self._known)
         letters = [p for p in new if _LETTERS.fullmatch(p)]
         ids = self._encode_letters(letters)
         rest = list(new.difference(letters))
