@@ -477,13 +477,13 @@ def recovered_batch(runs: DataFrame) -> str | None:
 def restart_failed_run(spark: SparkSession, root: str, batch_id: str | None = None,
                        stop_after: str = "fact", folder: str | None = None,
                        grain: str = "month") -> DataFrame:
-    """Replay batches up to the retried batch, whose first attempt stops after
-    ``stop_after`` and is rerun under the same id; returns that batch's fact rows."""
+    """Replay every batch; the retried one's first attempt stops after ``stop_after`` and is
+    rerun under the same id before later batches. Returns that batch's fact rows."""
     apply_job_settings(spark)
     b = batch_id or recovered_batch(tables.load_runs(spark, root))
     wh = _stored_warehouse(spark, folder, grain)
     load.replay(wh, tables.hour_readings(spark, root), tables.station_snapshots(spark, root),
-                until=b, interrupt=(b, stop_after))
+                interrupt=(b, stop_after))
     return _replayed_fact(wh).filter(F.col("ingest_batch_id") == F.lit(b))
 
 
