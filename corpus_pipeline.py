@@ -31,8 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the weighted mix of the sources takes them."""
-    mixed = mixing.mix(docs.withColumn("size", queries.word_count()))
-    return mixing.repeat_rows(mixed).select(docs.columns)
+    # The row travels whole in one column, so its names never meet those of the mix.
+    rows = docs.select("doc_id", "source", queries.word_count().alias("size"), F.struct("*").alias("row"))
+    return mixing.repeat_rows(mixing.mix(rows)).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

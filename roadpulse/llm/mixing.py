@@ -93,7 +93,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     """Every input row with source_size, target and copies, the times the mix takes it.
 
     ``docs`` needs doc_id, source and size (words, null counts as 0); all other
-    columns pass through. Copies times size add up to each source's target but
+    columns pass through; they must not have the names that the mix gives. Copies times size add up to each source's target but
     for one document. The same rows give the same result whatever their order
     or partitions. A null source is a source of its own; a source without words
     has target 0 and copies 0; rows repeated whole are rounded like any others.
@@ -139,6 +139,6 @@ def _rounder(seed: int, level: int):
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:
-    """Each row as often as its copies say, without the columns of the mix."""
+    """Each row of a mix as often as its copies say, without the columns of the mix."""
     return mixed.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).where(
         "copies > 0").drop("__copy", "copies", "size", "source_size", "target")
