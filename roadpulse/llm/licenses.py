@@ -60,7 +60,7 @@ def _passages(files: DataFrame) -> DataFrame:
 
 
 def score_passages(passages: DataFrame) -> DataFrame:
-    """passage, licence and cosine of the nearest template, for distinct passages that are near enough.
+    """key, licence and cosine of the nearest template, for passages (key, passage) that are near enough.
 
     Terms are weighted by how few templates hold them; terms of no template
     weigh most, so text around a notice lowers its cosine.
@@ -76,16 +76,16 @@ def score_passages(passages: DataFrame) -> DataFrame:
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("template_norm"))
     weighted = weighted.join(F.broadcast(norms), "template").select("template", "licence", "template_norm", "term", "weight")
 
-    terms = passages.select("passage", F.explode(_terms(F.col("passage"))).alias("term")).groupBy("passage", "term").count()
+    terms = passages.select("key", F.explode(_terms(F.col("passage"))).alias("term")).groupBy("key", "term").count()
     terms = stored(terms.join(F.broadcast(rarity), "term", "left").select(
-        "passage", "term", (F.col("count") * F.coalesce("idf", unseen)).alias("passage_weight")), "licence-terms")
-    size = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("passage_weight") * F.col("passage_weight"))).alias("norm"))
-    dots = terms.join(F.broadcast(weighted), "term").groupBy("passage", "template", "licence", "template_norm").agg(
+        "key", "term", (F.col("count") * F.coalesce("idf", unseen)).alias("passage_weight")), "licence-terms")
+    size = terms.groupBy("key").agg(F.sqrt(F.sum(F.col("passage_weight") * F.col("passage_weight"))).alias("norm"))
+    dots = terms.join(F.broadcast(weighted), "term").groupBy("key", "template", "licence", "template_norm").agg(
         F.sum(F.col("passage_weight") * F.col("weight")).alias("dot"))
     cosine = F.col("dot") / (F.col("norm") * F.col("template_norm"))
-    best = dots.join(size, "passage").withColumn("cosine", cosine).groupBy("passage").agg(
+    best = dots.join(size, "key").withColumn("cosine", cosine).groupBy("key").agg(
         F.max(F.struct("cosine", (-F.col("template")).alias("order"), "licence")).alias("best"))
-    return best.select("passage", "best.licence", "best.cosine").where(F.col("cosine") >= LEAST_COSINE)
+    return best.select("key", "best.licence", "best.cosine").where(F.col("cosine") >= LEAST_COSINE)
 
 
 def scan_licenses(files: DataFrame) -> DataFrame:
@@ -97,9 +97,11 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     template counts, then the first by name. Rows that repeat a path are kept.
     """
     found = stored(_passages(files), "licence-passages")
-    each = found.where(F.size("passages") > 0).select("path", "licence_file", F.explode("passages").alias("passage"))
-    scores = broadcast_if_small(stored(score_passages(each.select("passage").distinct()), "licence-scores"))
-    own = stored(each.join(scores, "passage").groupBy("path", "licence_file").agg(
+    each = found.where(F.size("passages") > 0).select(
+        "path", "licence_file", F.explode("passages").alias("passage")).withColumn("key", F.sha2("passage", 256))
+    distinct = each.groupBy("key").agg(F.first("passage").alias("passage"))
+    scores = broadcast_if_small(stored(score_passages(distinct), "licence-scores"))
+    own = stored(each.drop("passage").join(scores, "key").groupBy("path", "licence_file").agg(
         F.max_by(F.struct("licence", "cosine"), F.struct("cosine", "licence")).alias("own")).select(
         "path", "licence_file", "own.*"), "licence-own")
 
