@@ -63,13 +63,3 @@ def fact_rows(flagged: DataFrame, free_flow: Decimal = FREE_FLOW_MPH,
         F.lit(free_flow).cast("decimal(6,2)").alias("free_flow_speed_mph"),
     ).drop("district").withColumnRenamed("_district", "district")
     return with_measures(keyed, free_flow, default_length).select(*FACT_COLUMNS)
-
-
-def build_fact(deduped: DataFrame, current_stations: DataFrame, **kw) -> DataFrame:
-    """One load of ``deduped`` readings into an empty fact."""
-    return fact_rows(flag_known_pairs(deduped, known_pairs_of(current_stations)), **kw)
-
-
-def fact_month(date_key_col="date_key"):
-    """Storage partition of a fact or rollup row: ``yyyyMM`` of its date key."""
-    return F.floor(F.col(date_key_col) / 100).cast("int")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.stations import number_rows
+from roadpulse.operators.joins import broadcast_if_small
 from roadpulse.schemas import TRACKED_ATTRIBUTES
 
 RUN_ORDER = ["sample_datetime", "ingest_ts", "file_name", "file_row_number"]
@@ -29,7 +30,7 @@ def attributes_after_each_batch(raw: DataFrame, batch_order: DataFrame) -> DataF
     latest = F.max(F.struct(*[F.col(c) for c in RUN_ORDER],
                             *[F.col(c) for c in TRACKED_ATTRIBUTES])).alias("_m")
     per = (raw.groupBy("station_id", "ingest_batch_id").agg(latest)
-           .join(batch_order, "ingest_batch_id"))
+           .join(broadcast_if_small(batch_order), "ingest_batch_id"))
     w = (Window.partitionBy("station_id").orderBy("batch_ts", "ingest_batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = per.withColumn("_r", F.max("_m").over(w))

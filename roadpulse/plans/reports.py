@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import calendar as cal
 from roadpulse.functions.calendar import parse_years
-from roadpulse.functions.measures import exact_mean
 from roadpulse.plans.views import bottleneck_order
 
 
@@ -32,11 +31,14 @@ def weekday_vs_weekend(day_night: DataFrame) -> DataFrame:
 
 
 def raw_rows_by_year(spark, raw: DataFrame, years) -> DataFrame:
-    """Raw reading rows per requested year, 0 for a year without rows."""
-    wanted = parse_years(years) or []
-    counts = (raw.select(F.year("sample_datetime").alias("year"))
-              .filter(F.col("year").isin(wanted))
-              .groupBy("year").agg(F.count(F.lit(1)).alias("raw_rows")))
+    """Raw reading rows per requested year, 0 for a year without rows; ``all`` lists every year found."""
+    wanted = parse_years(years)
+    found = raw.select(F.year("sample_datetime").alias("year")).filter("year is not null")
+    if wanted is not None:
+        found = found.filter(F.col("year").isin(wanted))
+    counts = found.groupBy("year").agg(F.count(F.lit(1)).alias("raw_rows"))
+    if wanted is None:
+        return counts
     listed = spark.createDataFrame([(y,) for y in wanted], "year int")
     return (listed.join(counts, "year", "left")
             .select("year", F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows")))
@@ -109,7 +111,7 @@ def holiday_vs_weekday_baseline(holiday_rows: DataFrame) -> DataFrame:
     keys = ["freeway_label", "district_name", "day_name", "year"]
     baseline = (holiday_rows.filter(F.col("day_class") == "NON_HOLIDAY")
                 .groupBy(*keys)
-                .agg(exact_mean(F.col("total_delay_veh_hours")).cast("double")
+                .agg((F.sum("total_delay_veh_hours").cast("double") / F.count("total_delay_veh_hours"))
                      .alias("baseline_delay_veh_hours")))
     holidays = holiday_rows.filter(F.col("day_class") == "HOLIDAY")
     base = F.col("baseline_delay_veh_hours")

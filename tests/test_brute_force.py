@@ -4,11 +4,13 @@ small tables, or against exact values for the approximate ones."""
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import pandas as pd
 import pytest
 
 from roadpulse import jobs
+from roadpulse.plans import reports
 
 
 @pytest.fixture(scope="module")
@@ -236,3 +238,19 @@ def test_peak_period_delay_adds_up(spark, small_root):
     assert {int(k): v for k, v in expected.items()} == by_district
     assert {r["peak_period"] for r in rows} <= {"AM_PEAK", "MIDDAY", "PM_PEAK", "EVENING",
                                                 "OVERNIGHT"}
+
+
+def test_holiday_baseline_is_the_exact_mean(spark):
+    rows = [("I-5 N", "Los Angeles", "Monday", 2024, c, f"2024-01-0{i}", n, Decimal(v))
+            for i, (c, n, v) in enumerate([("NON_HOLIDAY", None, "0.001"), ("NON_HOLIDAY", None, "0.001"),
+                                           ("NON_HOLIDAY", None, "0.002"), ("HOLIDAY", "New Year", "1.000")], 1)]
+    table = spark.createDataFrame(rows, "freeway_label string, district_name string, day_name string, year int, day_class string, "
+                                        "full_date string, holiday_name string, total_delay_veh_hours decimal(14,3)")
+    row = reports.holiday_vs_weekday_baseline(table).first()
+    assert row.baseline_delay_veh_hours == 0.004 / 3 and row.delay_ratio == 1.0 / (0.004 / 3)
+
+
+def test_raw_rows_of_all_years(spark):
+    table = spark.createDataFrame([("2023-05-01 01:00:00",), ("2024-05-01 01:00:00",), ("2024-06-01 01:00:00",), (None,)],
+                                  "t string").selectExpr("cast(t as timestamp_ntz) as sample_datetime")
+    assert sorted(map(tuple, reports.raw_rows_by_year(spark, table, "all").collect())) == [(2023, 1), (2024, 2)]
