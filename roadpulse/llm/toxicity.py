@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 LABELLED_ROWS = 12_000
 # Word beginnings of so many letters can enter the learned list.
 STEM_LENGTHS = range(4, 10)
-# Least likelihood ratio (G-test) of a learned beginning; chance among a million gives about 30.
-LEAST_EVIDENCE = 35.0
+# Least likelihood ratio (G-test) of a learned beginning; chance exceeds it once in ten million.
+LEAST_EVIDENCE = 28.0
 INSULTS = ("asshole", "bastard", "bitch", "clown", "coward", "creep", "cretin", "disgusting", "dumbass",
            "filthy", "freak", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic", "pig", "scum",
            "stupid", "trash", "vermin", "worthless", "wretch")
@@ -138,8 +138,8 @@ def train(labelled: DataFrame) -> ToxicityModel:
         F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(10)).alias("part"))
     share = min(1.0, LABELLED_ROWS / max(1, rows.count()))
     rows = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    stems = learn_stems((r.text, r.toxic) for r in rows.where("part < 5").select("text", "toxic").toLocalIterator())
-    ready = with_features(rows.where("part >= 5"), stems).withColumn("toxic", F.col("toxic").cast("double"))
+    stems = learn_stems((r.text, r.toxic) for r in rows.where("part < 6").select("text", "toxic").toLocalIterator())
+    ready = with_features(rows.where("part >= 6"), stems).withColumn("toxic", F.col("toxic").cast("double"))
     ready = ready.coalesce(4).cache()
     if ready.select("toxic").distinct().count() < 2:
         return ToxicityModel(stems)
