@@ -90,23 +90,24 @@ def changed_station_attributes(before: DataFrame, after: DataFrame) -> DataFrame
     return b.join(a, "station_id").filter(attributes_changed("old_", "new_")).select(*cols)
 
 
-def enrich_stations(stations: DataFrame, snapshot: DataFrame) -> DataFrame:
+def enrich_stations(stations: DataFrame, snapshot: DataFrame, which: Column | None = None) -> DataFrame:
     """Overwrite metadata of ``stations`` from their latest ``snapshot`` row.
 
     Latitude, longitude, length, lanes, postmiles, county and city are copied,
     nulls included; the name changes only when the snapshot has one. Stations
-    without a snapshot keep what they had. Snapshot-only stations are ignored.
+    without a snapshot keep what they had, and so do rows for which ``which`` is
+    not true. Snapshot-only stations are ignored.
     """
     snap = snapshot.select("station_id", F.lit(True).alias("_matched"),
                            *[F.col(c).alias(f"_s_{c}") for c in ENRICHED_COLUMNS + ["station_name"]])
     joined = stations.join(snap, "station_id", "left")
-    matched = F.col("_matched").isNotNull()
+    matched = F.col("_matched").isNotNull() & (F.lit(True) if which is None else which)
     out = []
     for c in stations.columns:
         if c in ENRICHED_COLUMNS:
             out.append(F.when(matched, F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
         elif c == "station_name":
-            out.append(F.coalesce(F.col("_s_station_name"), F.col(c)).alias(c))
+            out.append(F.coalesce(F.when(matched, F.col("_s_station_name")), F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return joined.select(*out)
