@@ -71,14 +71,14 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of up to 2048 tokens, one row per piece of a document."""
-    return pieces(read_table(spark, folder, "documents"))
+    return pieces(read_table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+        "offset", "sequence_length", "step_group")
 
 
 def pieces(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` in sequences, with a checksum in place of their ids."""
-    return packing.pack(docs, _vocabulary("word_bpe_49k.json"), 1).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
-        "offset", "sequence_length", "step_group")
+    """The pieces of ``docs`` in sequences, with their token ids."""
+    return packing.pack(docs, _vocabulary("word_bpe_49k.json"), 1)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,4 +28,5 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
             ids = {x.doc_id for x in seen.collect()}
             assert set(range(120)) - {7} <= ids and len(ids & {7, 200, 201}) == 1
     pieces = corpus_pipeline.STAGES[-1][1](spark, seen, str(tmp_path))
+    assert pieces.where("ids is null or octet_length(ids) <> 4 * length").isEmpty()
     assert pieces.agg(F.countDistinct("doc_id")).first()[0] == seen.select("doc_id").where("doc_id is not null").distinct().count()
