@@ -209,6 +209,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def keep_one_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    dropped = stored(near_duplicates(docs, words, percent).where("not kept").select("doc_id").distinct(), "near-dropped")
-    return docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    """One document of each group of near duplicates, with all its columns.
+
+    Rows are numbered in the order of their ids and compared by that number, so
+    rows without an id or with a repeated one are told apart. The smallest id
+    of a group stays.
+    """
+    rows = docs.select(F.struct("*").alias("row")).orderBy(F.col("row.doc_id").asc_nulls_last(), F.xxhash64("row.text"))
+    rows = stored(rows.withColumn("number", F.monotonically_increasing_id()), "near-rows")
+    marks = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), words, percent)
+    dropped = stored(marks.where("not kept").select(F.col("doc_id").alias("number")), "near-dropped")
+    return rows.join(dropped, "number", "left_anti").select("row.*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import ahocorasick
@@ -97,15 +97,12 @@ def features(text: str, stems: tuple[str, ...]) -> list[float]:
 def with_features(docs: DataFrame, stems: list[str]) -> DataFrame:
     """``docs`` with the text replaced by its features; null counts as empty."""
     fixed = tuple(stems)
-    kept = [f for f in docs.schema.fields if f.name != "text"]
-    names = [f.name for f in kept]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "features array<double>"])
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[names].assign(features=[features(t or "", fixed) for t in batch["text"]])
+    @F.pandas_udf("array<double>")
+    def extract(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(t or "", fixed) for t in texts])
 
-    return docs.mapInPandas(extract, schema)
+    return docs.withColumn("features", extract("text")).drop("text")
 
 
 class ToxicityModel:
@@ -121,11 +118,15 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """doc_id and score (0 to 1) of every text; repeated rows are scored each."""
+        return self.score_beside(docs.select("doc_id", "text"))
+
+    def score_beside(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the text replaced by its score."""
         if self.trees is None:
-            return docs.select("doc_id", F.lit(0.0).alias("score"))
-        raw = self._raw(with_features(docs.select("doc_id", "text"), self.stems))
+            return rows.drop("text").withColumn("score", F.lit(0.0))
+        raw = self._raw(with_features(rows, self.stems))
         scored = self.calibration.transform(raw) if self.calibration else raw.withColumn("prediction", F.col("raw"))
-        return scored.select("doc_id", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0)).alias("score"))
+        return scored.withColumn("score", F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))).drop("raw", "prediction")
 
 
 def train(labelled: DataFrame) -> ToxicityModel:
@@ -154,6 +155,11 @@ def train(labelled: DataFrame) -> ToxicityModel:
 
 
 def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The documents whose score is below ``threshold``, with all their columns."""
-    rejected = model.score(docs).where(F.col("score") >= threshold).select("doc_id").distinct()
-    return docs.join(rejected, docs.doc_id.eqNullSafe(rejected.doc_id), "left_anti")
+    """The documents whose score is below ``threshold``, with all their columns.
+
+    Every row is judged by its own text, so rows without an id or with a
+    repeated one do not share a verdict.
+    """
+    # The row travels whole in one column, so its names never meet those of the model.
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return model.score_beside(rows).where(F.col("score") < threshold).select("row.*")

@@ -174,6 +174,24 @@ def test_toxicity_on_unseen_texts(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    # Made-up texts: the insults mark the toxic ones.
+    r = random.Random(8)
+    text = lambda: " ".join(r.choice(WORDS) for _ in range(60))
+    labelled = spark.createDataFrame([(i, text() + (" you idiot" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(400)],
+                                     "doc_id long, text string, toxic int")
+    one, two, three = text(), text(), text()
+    rows = [(None, one), (None, two), (None, text() + " you idiot"), (5, three), (5, text() + " you idiot"), (6, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = toxicity.keep_clean(table, toxicity.train(labelled), 0.7)
+    order = lambda found: sorted(found, key=str)
+    assert order(map(tuple, clean.collect())) == order([(None, one), (None, two), (5, three), (6, None)])
+
+    copies = [(1, one), (2, one + " w1"), (2, two), (None, one + " w2"), (None, three), (7, None), (7, "")]
+    kept = near_dedup.keep_one_each(spark.createDataFrame(copies, "doc_id long, text string"))
+    assert order(map(tuple, kept.collect())) == order([(1, one), (2, two), (None, three), (7, None), (7, "")])
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert exact_dedup.exact_dedup(none).isEmpty() and near_dedup.near_duplicates(none).isEmpty()
