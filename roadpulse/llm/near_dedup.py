@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from roadpulse.llm.components import connected_components
 from roadpulse.llm.shingles import mix, shingles
 from roadpulse.llm.storage import stored
-from roadpulse.operators.joins import broadcast_if_small
 
 # 120 permutations give 240 values: 40 bands of 6. Two sets of similarity 0.85 share no
 # band with probability (1 - 0.85**6)**40, below 1e-8.
@@ -28,6 +27,8 @@ PERMUTATIONS, BANDS = 120, 40
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Rows of a bucket or group that are compared in one piece.
 BLOCK = 2000
+# Rows of a larger group that every block of it is compared with, on average.
+REPRESENTATIVES = 20
 # Values kept for estimates have 8 bits. The estimate of similar sets lies within six standard
 # deviations of their similarity but for one pair in a billion.
 _DEVIATIONS = 6.0
@@ -92,22 +93,58 @@ def _grow(size: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarr
     return lead
 
 
-def _in_blocks(groups: DataFrame, group: str, size: str) -> DataFrame:
-    """Deal rows to tasks so that any two rows of one group meet, without a task growing with its group.
+def in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """Deal the rows of groups (group, members, node) to units of at most about BLOCK rows.
 
-    A group of up to BLOCK rows stays whole. A larger one is cut into blocks, and
-    every pair of blocks is worked on by itself. Adds ``unit``, the rows to
-    compare with each other, and ``chunk``, the units that share a task.
+    A group of up to BLOCK rows is one unit. A larger one is cut into blocks,
+    and a few of its rows, the representatives, join every block, so that clear
+    copies are linked across blocks at once.
     """
-    blocks = F.ceil(F.col(size) / BLOCK).cast("int")
-    cut = groups.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    unit = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
-    return met.withColumn("unit", unit)
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    cut = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    everywhere = F.pmod(F.xxhash64("node", F.lit("representative")), F.col("members")) < REPRESENTATIVES
+    met = F.when((blocks > 1) & everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array("block"))
+    return cut.withColumn("met", F.explode(met)).withColumn("unit", F.xxhash64(group, "met")).drop("block", "met")
 
 
-def _chunked(rows: DataFrame, count: int, rows_each: int) -> DataFrame:
-    return rows.withColumn("chunk", F.pmod("unit", F.lit(max(1, count // rows_each))))
+def across_blocks(rows: DataFrame, group: str, known: DataFrame) -> DataFrame:
+    """Deal what ``in_blocks`` left open in large groups to units of at most about 2 * BLOCK rows.
+
+    ``known`` holds the components (node, component) found so far. Rows of a
+    group's largest component need not meet each other again; all others meet
+    every row of their group.
+    """
+    large = rows.where(F.col("members") > BLOCK).join(known, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    sizes = large.groupBy(group, "component").agg(F.count(F.lit(1)).alias("size"))
+    main = sizes.groupBy(group).agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("all"))
+    main = main.where("main.size < all").select(
+        group, F.col("main.component").alias("main"), F.ceil(F.col("main.size") / BLOCK).cast("int").alias("mains"),
+        F.ceil((F.col("all") - F.col("main.size")) / BLOCK).cast("int").alias("others"))
+    other = F.col("component") != F.col("main")
+    digest = F.xxhash64("node")
+    cut = large.join(main, group).withColumn("block", F.when(other, F.pmod(digest, "others")).otherwise(
+        F.col("others") + F.pmod(digest, "mains")).cast("int"))
+    last = F.when(other, F.col("others") + F.col("mains")).otherwise(F.col("others")) - 1
+    met = cut.withColumn("met", F.explode(F.sequence(F.lit(0), last))).where("block <> met")
+    return met.withColumn("unit", F.xxhash64(group, F.least("block", "met"), F.greatest("block", "met"))).drop(
+        "component", "main", "mains", "others", "block", "met")
+
+
+def chunked(dealt: DataFrame, count: int, rows_each: int) -> DataFrame:
+    """Add ``chunk``, the units that share a task's memory: small groups together, a part of a large one alone."""
+    small = F.pmod("unit", F.lit(max(1, count // rows_each)))
+    return dealt.withColumn("chunk", F.when(F.col("members") > BLOCK, F.col("unit")).otherwise(small))
+
+
+def _all_links(rows: DataFrame, group: str, label: str, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all alike rows of each group; ``link`` finds those of dealt rows."""
+    links = link(in_blocks(rows, group))
+    if rows.where(F.col("members") > BLOCK).isEmpty():
+        return links
+    known = connected_components(links, label)
+    return known.select(F.col("component").alias("left"), F.col("node").alias("right")).unionByName(
+        link(across_blocks(rows, group, known)))
 
 
 def _links(rows: pd.DataFrame, compare: Callable[[pd.DataFrame], Callable]) -> pd.DataFrame:
@@ -141,15 +178,20 @@ def candidate_links(members: DataFrame, percent: int) -> DataFrame:
             return fits & ((marks[them] == marks[one]).mean(axis=1) >= least)
         return alike
 
-    dealt = _chunked(_in_blocks(members, "band", "members"), members.count(), 20_000)
-    return dealt.select("chunk", "unit", "node", "n_shingles", "marks").groupBy("chunk").applyInPandas(
-        lambda rows: _links(rows, by_marks), "left long, right long").distinct()
+    count = members.count()
+
+    def link(dealt: DataFrame) -> DataFrame:
+        return chunked(dealt, count, 20_000).select("chunk", "unit", "node", "n_shingles", "marks").groupBy(
+            "chunk").applyInPandas(lambda rows: _links(rows, by_marks), "left long, right long").distinct()
 
+    return _all_links(members, "band", "near-candidates", link)
 
-def confirmed_links(texts: DataFrame, count: int, words: int, percent: int) -> DataFrame:
+
+def confirmed_links(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all texts of a group whose whole shingle sets are similar enough.
 
-    ``texts`` holds (group, members, node, text); 100 * intersection >= percent * union.
+    ``groups`` holds (group, members, node) and ``texts`` (node, text);
+    100 * intersection >= percent * union.
     """
     def by_sets(rows: pd.DataFrame) -> Callable:
         found = [shingles(t, words) for t in rows["text"]]
@@ -168,9 +210,14 @@ def confirmed_links(texts: DataFrame, count: int, words: int, percent: int) -> D
             return out
         return alike
 
-    dealt = _chunked(_in_blocks(texts, "group", "members"), count, 2_000)
-    return dealt.select("chunk", "unit", "node", "text").groupBy("chunk").applyInPandas(
-        lambda rows: _links(rows, by_sets), "left long, right long")
+    count = groups.count()
+
+    def link(dealt: DataFrame) -> DataFrame:
+        placed = chunked(dealt, count, 2_000).select("chunk", "unit", "node")
+        return texts.join(placed, "node").select("chunk", "unit", "node", "text").groupBy("chunk").applyInPandas(
+            lambda rows: _links(rows, by_sets), "left long, right long")
+
+    return _all_links(groups, "group", "near-links", link)
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,8 +243,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     groups = connected_components(candidate_links(members, percent), "near-candidates")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
     groups = stored(groups.join(sizes, "component").select("node", F.col("component").alias("group"), "members"), "near-groups")
-    texts = docs.select(F.col("doc_id").alias("node"), "text").join(broadcast_if_small(groups), "node")
-    links = confirmed_links(texts, groups.count(), words, percent)
+    links = confirmed_links(groups, docs.select(F.col("doc_id").alias("node"), "text"), words, percent)
     # Texts that share a set are linked through their class.
     parts = connected_components(links, "near-links")
 

@@ -174,6 +174,20 @@ def test_toxicity_on_unseen_texts(spark):
     assert sum(right) / len(right) > 0.95
 
 
+def test_no_task_holds_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 200)
+    rows = spark.range(20_000).selectExpr("id as node", "7 as group", "20000L as members")
+    dealt = near_dedup.chunked(near_dedup.in_blocks(rows, "group"), 20_000, 2_000)
+    sizes = [r["count"] for r in dealt.groupBy("chunk").count().collect()]
+    assert max(sizes) < 400 and sum(sizes) < 30_000
+    # All but 50 rows are linked by now: these meet every other row once, in parts.
+    known = spark.range(50, 20_000).selectExpr("id as node", "50L as component")
+    left = near_dedup.chunked(near_dedup.across_blocks(rows, "group", known), 20_000, 2_000).select("node", "chunk").cache()
+    assert max(r["count"] for r in left.groupBy("chunk").count().collect()) < 600
+    met = left.where("node < 50").alias("a").join(left.alias("b"), "chunk").select("a.node", "b.node").distinct()
+    assert met.count() == 50 * 20_000
+
+
 def test_rows_that_share_an_id_are_judged_one_by_one(spark):
     # Made-up texts: the insults mark the toxic ones.
     r = random.Random(8)
