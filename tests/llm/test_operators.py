@@ -157,6 +157,48 @@ def test_licences_of_a_source_tree(spark):
                    "lib/gpl/d.c": ("Apache-2.0", "lib/gpl/d.c"), "e.c": ("MIT", "LICENSE")}
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 A. Writer. All rights reserved.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+BSD_TEXT = """Copyright (c) 2020, A. Writer. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+BSD_THIRD = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize("text, licence", [
+    (MIT_TEXT, "MIT"), (BSD_TEXT, "BSD-2-Clause"), (BSD_TEXT + BSD_THIRD, "BSD-3-Clause"),
+    ("words before\nAll rights reserved.\nwords after", "Proprietary"),
+    ("// SPDX-License-Identifier: MPL-2.0\nint x;", "MPL-2.0"), ("# SPDX-License-Identifier: GPL-2.0-only", "GPL-2.0"),
+    ("Mozilla Public License Version 2.0\n====\n1. Definitions", "MPL-2.0"),
+    ("The tool that we describe here is licensed under the Apache License,\n * Version 2.0, and so are all of its parts.",
+     "Apache-2.0"),
+    ("Licensed under CC BY-SA 4.0.", "CC-BY-SA-4.0"), ("Licensed under CC BY 3.0.", None), ("a driving license", None)])
+def test_licence_of_a_text(spark, text, licence):
+    row = licenses.scan_licenses(spark.createDataFrame([("a", text, 5)], "path string, text string, doc_id long")).first()
+    assert (row.licence, row.doc_id) == (licence, 5)
+
+
 def test_toxicity_on_unseen_texts(spark):
     # Made-up texts: some address the reader with an insult.
     r = random.Random(6)
