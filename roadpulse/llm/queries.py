@@ -6,13 +6,16 @@ from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm import exact_dedup as dedup
-from roadpulse.llm import mixing, near_dedup, packing, repeats, token_counts, token_store, top_k, toxicity
+from roadpulse.llm import (conversation_repair, lexical_search, mixing, near_dedup, packing, piece_codec, repeats,
+                           token_counts, token_store, top_k, toxicity)
+from roadpulse.llm.digests import digest_of_lines
 from roadpulse.llm.storage import read_table, stored
 from roadpulse.session import fresh_scratch_folder
 
@@ -103,3 +106,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest inner products of every hundredth vector with all others."""
     vectors = stored(top_k.usable(read_table(spark, folder, "embeddings"), 1024), "search-usable")
     return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"), 10)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document and the text that they decode to, as digests."""
+    model = _vocabulary("piece_bpe_32k.model")
+    tokens = piece_codec.encode(read_table(spark, folder, "documents"), model)
+    return piece_codec.decode(tokens, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def conversation_reports(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and digest of the repaired text of every conversation."""
+    report, repaired = conversation_repair.repair(turns)
+    lines = repaired.select("conv_id", "place", "step", F.concat_ws(":", "role", "text").alias("line"))
+    digests = digest_of_lines(lines, "conv_id", ["place", "step"], "line").withColumnsRenamed(
+        {"conv_id": "of_conv", "sha256": "repaired_sha256"})
+    return (report.join(digests, F.col("conv_id").eqNullSafe(F.col("of_conv")), "left").drop("of_conv")
+            .fillna(hashlib.sha256().hexdigest(), ["repaired_sha256"]))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), 50)
