@@ -22,7 +22,7 @@ from roadpulse.llm.pair_merge import MergeTable, merge
 # Words that a worker keeps, some 150 bytes each; a full table starts anew, which changes no result.
 KNOWN_WORDS = 250_000
 LONGEST_KEPT = 40
-CHARACTERS_AT_ONCE = 2_000_000
+CHARACTERS_AT_ONCE = 500_000
 _WORDS = re.compile(" *[^ ]+| +")
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 

@@ -18,10 +18,10 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from roadpulse.llm.pair_merge import MergeTable, merge
 
-# Parts kept by a worker; the table starts anew when it is full, which changes no result.
-KNOWN_PARTS = 1_000_000
+# Parts kept by a worker, some 150 bytes each; a full table starts anew, which changes no result.
+KNOWN_PARTS = 250_000
 LONGEST_KEPT = 40
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 _PARTS = re.compile(" *[^ ]+| +")
 _NORMAL, _BYTE = 1, 6
 

@@ -19,10 +19,10 @@ from tokenizers import Tokenizer
 
 from roadpulse.llm.pair_merge import MergeTable, merge
 
-# Words kept by a worker; the table starts anew when it is full, which changes no result.
-KNOWN_WORDS = 2_000_000
+# Words kept by a worker, some 150 bytes each; a full table starts anew, which changes no result.
+KNOWN_WORDS = 250_000
 LONGEST_KEPT = 40
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 1_000_000
 _LETTERS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 
 
@@ -34,7 +34,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
-            model = json.load(file)["model"]
+            written = json.load(file)
+        # Special strings count only as they are written, so they are never lower-cased here.
+        self._special = [_ascii_lower(token["content"]) for token in written["added_tokens"]]
+        model = written["model"]
         vocabulary = model["vocab"]
         self._merges = _merge_table(vocabulary, model["merges"])
         suffix = model["end_of_word_suffix"] or ""
@@ -53,7 +56,7 @@ class WordEncoder:
         return out + self._encode_some(some)
 
     def _encode_some(self, texts: list[str]) -> list[bytes]:
-        split = [_ascii_lower(t).replace("\n", " ").split(" ") for t in texts]
+        split = [self._split(t) for t in texts]
         known = self._known
         new = set().union(*split).difference(known)
         if len(known) + len(new) > KNOWN_WORDS:
@@ -66,6 +69,15 @@ class WordEncoder:
                 del known[w]
         return ids
 
+    def _split(self, text: str) -> list[str]:
+        """Lower-cased words; those with a special string in any case stay as they are."""
+        lower = _ascii_lower(text)
+        words = lower.replace("\n", " ").split(" ")
+        if any(s in lower for s in self._special):
+            written = text.replace("\n", " ").split(" ")
+            words = [w if any(s in small for s in self._special) else small for w, small in zip(written, words)]
+        return words
+
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
         """A word before closing punctuation has its own ids, then those of the punctuation."""
         parts = {}

@@ -17,7 +17,7 @@ from roadpulse.llm.suffix_sort import repeated_starts, suffix_array
 from roadpulse.llm.token_counts import PieceCounter
 from roadpulse.llm.words import WordEncoder
 
-ODD_TEXTS = ["", " ", "a  b\n\n c", "it's 'S can't. World!!. o.k.?", "<|endoftext|> <s> </s>", "é́ ΑΣ. İstanbul 漢字 😀",
+ODD_TEXTS = ["", " ", "a  b\n\n c", "it's 'S can't. World!!. o.k.?", "<|endoftext|> <s> </s>", "a <|ENDOFTEXT|> b<|EndOfText|>C D<|endoftext|>E", "é́ ΑΣ. İstanbul 漢字 😀",
              "a" * 700, " " * 77 + "x" + " " * 33, "ththththethethe the" * 30, "\x00 \x01\t", "the▁▁x  "]
 
 
