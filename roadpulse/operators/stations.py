@@ -64,7 +64,8 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return picked.join(counts, "station_id")
 
 
-def _cmp(c: str, side: str) -> Column:
+def comparable(c: str, side: str = "") -> Column:
+    """Attribute ``c`` of the columns prefixed by ``side``, with null as -1 or ''."""
     col = F.col(f"{side}{c}")
     if c in ("direction_of_travel", "lane_type", "station_type"):
         return F.coalesce(col, F.lit(TEXT_NULL))
@@ -76,7 +77,7 @@ def attributes_changed(old_prefix: str, new_prefix: str,
     """True when any tracked attribute differs; null compares as -1 or ''."""
     cond = F.lit(False)
     for c in attrs:
-        cond = cond | (_cmp(c, old_prefix) != _cmp(c, new_prefix))
+        cond = cond | (comparable(c, old_prefix) != comparable(c, new_prefix))
     return cond
 
 

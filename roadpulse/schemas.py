@@ -43,12 +43,16 @@ FACT_COLUMNS = [
 
 ROLLUP_KEYS = ["station_id", "freeway", "direction_of_travel", "district", "date_key"]
 
+# The stored rollup also tells station versions apart.
+VERSION_ROLLUP_KEYS = ["station_id", "version_from", *ROLLUP_KEYS[1:]]
+
 ROLLUP_MEASURES = [
     "hours_observed", "total_flow_veh", "avg_occupancy", "avg_speed_mph",
     "peak_hour_speed_mph", "total_delay_veh_hours", "total_vmt", "total_vht",
 ]
 
 ROLLUP_COLUMNS = ROLLUP_KEYS + ROLLUP_MEASURES
+VERSION_ROLLUP_COLUMNS = VERSION_ROLLUP_KEYS + ROLLUP_MEASURES
 
 # Hourly text fields: name and Spark type, in file order after the timestamp.
 HOURLY_FIELD_TYPES = [
