@@ -23,9 +23,10 @@ from roadpulse.operators.stations import (changed_station_attributes,
                                           current_attributes_from_raw, freeway_pairs,
                                           latest_station_attributes, number_rows)
 from roadpulse.operators.versions import station_versions
-from roadpulse.plans import load, monitoring, reports, views
+from roadpulse.plans import (corrections, history, landing, load, monitoring, patterns, reports, storage,
+                             views)
 from roadpulse.plans.model import Warehouse, latest_batch_id
-from roadpulse.schemas import ROLLUP_COLUMNS
+from roadpulse.schemas import ROLLUP_COLUMNS, VERSION_ROLLUP_COLUMNS
 from roadpulse.session import apply_job_settings, fresh_scratch_folder
 from roadpulse.sources import files, landed, tables
 
@@ -386,6 +387,13 @@ def rejected_hourly_lines(spark: SparkSession, root: str) -> DataFrame:
     return rejected
 
 
+def rejected_meta_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed metadata lines the load rejects, with the first reason."""
+    apply_job_settings(spark)
+    _, rejected = landed.parse_meta_lines(tables.landed_lines(spark, root))
+    return rejected
+
+
 def copy_load_results(spark: SparkSession, root: str) -> DataFrame:
     """Per landed file: lines parsed, rows loaded and rejected, status and first bad line."""
     apply_job_settings(spark)
@@ -514,3 +522,114 @@ def peak_period_delay_by_district(spark: SparkSession, root: str) -> DataFrame:
     """Delay and mean speed per district, month and peak period (AM peak, midday, ...)."""
     w = Warehouse(spark, root)
     return views.peak_period_delay(w.fact(), w.dim_time_of_day(), w.dim_district())
+
+
+# --------------------------------------------------------------------------
+# A warehouse with a history: later changes to what is stored
+
+
+def _warehouse_with_history(spark: SparkSession, root: str, folder: str | None,
+                            with_metadata: bool = True) -> load.StoredWarehouse:
+    """A new warehouse as all batches of ``root`` leave it one after the other."""
+    apply_job_settings(spark)
+    wh = _stored_warehouse(spark, folder)
+    history.load_history(wh, tables.hour_readings(spark, root),
+                         tables.station_snapshots(spark, root) if with_metadata else None)
+    return wh
+
+
+def versioned_daily_rollup(spark: SparkSession, root: str, folder: str | None = None,
+                           one_by_one: int = 3) -> DataFrame:
+    """The stored daily rollup per station version after all batches.
+
+    The last ``one_by_one`` batches run on their own, each refreshing the dates it
+    touched; the history before them loads in one pass.
+    """
+    apply_job_settings(spark)
+    wh = _stored_warehouse(spark, folder)
+    raw = tables.hour_readings(spark, root)
+    batches = load.batches_in_load_order(raw)
+    last = [batch_id for batch_id, _ in batches[max(1, len(batches) - one_by_one):]]
+    history.load_history(wh, raw.filter(~F.col("ingest_batch_id").isin(last)))
+    load.replay(wh, raw)
+    return wh.read("rollup").select(*VERSION_ROLLUP_COLUMNS, "ingest_batch_id")
+
+
+def publish_warehouse_views(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Register the five views over the stored tables, save the two hourly ones as extracts,
+    and report each view's rows and total delay."""
+    wh = _warehouse_with_history(spark, root, folder)
+    published = views.stored_views(wh.read("fact"), wh.read("rollup"), wh.read("dim_station"), dims.dim_date(spark),
+                                   dims.dim_time_of_day(spark), dims.dim_district(spark), dims.dim_holiday(spark))
+    totals = {name: "sum_delay_veh_hours" if name == "top_bottlenecks" else "total_delay_veh_hours" for name in published}
+    return load.publish_views(spark, published, ("wait_by_freeway_hour", "day_vs_night"), f"{wh.folder}/extracts", totals)
+
+
+def apply_fact_corrections(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Bring corrected readings into the stored fact and rollup; returns the rows that changed."""
+    return corrections.apply_corrections(_warehouse_with_history(spark, root, folder, with_metadata=False))
+
+
+def withdraw_batch(spark: SparkSession, root: str, batch_id: str | None = None, folder: str | None = None) -> DataFrame:
+    """Take a batch (default: the latest) out of the stored tables; returns the station-hours it led."""
+    wh = _warehouse_with_history(spark, root, folder, with_metadata=False)
+    return history.withdraw_batch(wh, _batch_or_latest(spark, wh.read("raw"), batch_id))
+
+
+def load_landed_files(spark: SparkSession, root: str, batch_id: str = "20260201_020000",
+                      run_ts: dt.datetime = dt.datetime(2026, 2, 1, 2, 0, 0),
+                      folder: str | None = None) -> DataFrame:
+    """Load newly landed files into a warehouse that holds all readings; returns the rollup of
+    the dates they added to."""
+    apply_job_settings(spark)
+    wh = _stored_warehouse(spark, folder)
+    first = "full-load"
+    raw = load.stage_raw(wh, tables.hour_readings(spark, root).withColumn("ingest_batch_id", F.lit(first)))
+    load.run_batch(wh, raw, first, dt.datetime(2026, 1, 15, 2, 0, 0))
+    landing.load_new_files(wh, tables.landed_lines(spark, root), tables.landed_files(spark, root),
+                           tables.load_log(spark, root), batch_id, run_ts)
+    return wh.read("rollup").filter(F.col("ingest_batch_id") == batch_id).select(*VERSION_ROLLUP_COLUMNS, "ingest_batch_id")
+
+
+def cluster_fact_storage(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Store every table by day and district; returns fact rows and files per date and district."""
+    apply_job_settings(spark)
+    wh = _stored_warehouse(spark, folder)
+    raw = load.stage_raw(wh, tables.hour_readings(spark, root).withColumn("ingest_batch_id", F.lit("full-load")))
+    load.run_batch(wh, raw, "full-load", dt.datetime(2026, 1, 15, 2, 0, 0))
+    for table in ("raw", "staging", "fact", "rollup"):
+        storage.cluster(wh, table)
+    return storage.files_per_day_and_district(wh)
+
+
+# --------------------------------------------------------------------------
+# Patterns of stations
+
+
+def congestion_episodes(spark: SparkSession, root: str, max_speed=patterns.CONGESTED_BELOW_MPH) -> DataFrame:
+    """Unbroken runs of congested hours at mainline stations."""
+    w = Warehouse(spark, root)
+    return patterns.congestion_episodes(w.fact(), w.station_attributes(), max_speed)
+
+
+def detector_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which a station sent nothing, those that still last included."""
+    return patterns.detector_outages(Warehouse(spark, root).raw())
+
+
+def station_delay_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly delay of every mainline station relative to its first full year."""
+    w = Warehouse(spark, root)
+    return patterns.station_delay_trend(w.rollup(), w.station_attributes())
+
+
+def explain_total_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each load batch moved the yearly delay totals."""
+    w = Warehouse(spark, root)
+    return patterns.total_revisions(w.raw(), w.batch_order())
+
+
+def fill_missing_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly delay per mainline station, measured and with missing hours filled."""
+    w = Warehouse(spark, root)
+    return patterns.filled_delay_totals(w.fact(), w.station_attributes())

@@ -435,8 +435,93 @@ SELECT * EXCLUDE (rn) FROM (
     FROM hour_readings WHERE ingest_batch_id = (SELECT ingest_batch_id FROM b))
 WHERE rn = 1"""
 
+# Patterns of stations --------------------------------------------------------
+
+_MAINLINE = """
+mainline AS (
+    SELECT f.*, date_trunc('hour', f.sample_datetime) AS hour FROM fact f
+    WHERE date_key <> 19000101 AND station_id IN (SELECT station_id FROM latest WHERE lane_type = 'ML')
+)"""
+
+CONGESTION_EPISODES = _with(*_FACT_CHAIN, _MAINLINE) + """, slow AS (
+    SELECT station_id, hour, min(avg_speed_mph) AS speed, sum(delay_veh_hours) AS delay
+    FROM mainline WHERE avg_speed_mph > 0 AND avg_speed_mph < 45 GROUP BY ALL),
+marked AS (
+    SELECT *, hour - lag(hour) OVER (PARTITION BY station_id ORDER BY hour) IS DISTINCT FROM INTERVAL 1 HOUR AS starts FROM slow),
+runs AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY station_id ORDER BY hour) AS run FROM marked)
+SELECT station_id, min(hour) AS episode_start, max(hour) AS episode_end, count(*) AS hours,
+       min(speed) AS min_speed_mph, sum(delay) AS total_delay_veh_hours
+FROM runs GROUP BY station_id, run"""
+
+DETECTOR_OUTAGES = """
+WITH sent AS (
+    SELECT DISTINCT station_id, date_trunc('hour', sample_datetime) AS hour FROM hour_readings
+    WHERE CAST(sample_datetime AS DATE) BETWEEN DATE '2015-01-01' AND DATE '2030-12-31'),
+silent AS (
+    SELECT station_id, unnest(generate_series(min(hour), (SELECT max(hour) FROM sent), INTERVAL 1 HOUR)) AS hour
+    FROM sent GROUP BY station_id
+    EXCEPT SELECT station_id, hour FROM sent),
+runs AS (
+    SELECT *, epoch(hour) // 3600 - row_number() OVER (PARTITION BY station_id ORDER BY hour) AS run FROM silent)
+SELECT station_id, min(hour) AS outage_start, max(hour) AS outage_end, count(*) AS missing_hours,
+       max(hour) = (SELECT max(hour) FROM sent) AS ongoing
+FROM runs GROUP BY station_id, run"""
+
+STATION_DELAY_TREND = _with(*_FACT_CHAIN, _ROLLUP) + """, daily AS (
+    SELECT * FROM rollup
+    WHERE date_key <> 19000101 AND station_id IN (SELECT station_id FROM latest WHERE lane_type = 'ML')),
+years AS (
+    SELECT station_id, CAST(date_key // 10000 AS INTEGER) AS year, count(DISTINCT date_key) AS days_observed,
+           sum(total_delay_veh_hours) AS total FROM daily GROUP BY ALL),
+spans AS (SELECT station_id, min(date_key) AS a, max(date_key) AS b FROM daily GROUP BY ALL),
+base AS (
+    SELECT y.station_id, min(year) AS baseline_year, arg_min(total, year) AS base
+    FROM years y JOIN spans s ON y.station_id = s.station_id AND a <= year * 10000 + 101 AND b >= year * 10000 + 1231
+    WHERE total IS NOT NULL GROUP BY ALL)
+SELECT station_id, year, days_observed, total AS total_delay_veh_hours, baseline_year,
+       CAST(total AS DOUBLE) / nullif(CAST(base AS DOUBLE), 0) AS delay_ratio
+FROM years LEFT JOIN base USING (station_id)"""
+
+EXPLAIN_TOTAL_REVISIONS = f"""
+WITH deduped AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY station_id, sample_datetime, ingest_batch_id
+                                     ORDER BY ingest_ts DESC, file_name DESC, file_row_number DESC) AS rn
+        FROM hour_readings)
+    WHERE rn = 1),{_SCALED},
+batches AS (SELECT ingest_batch_id, row_number() OVER (ORDER BY max(ingest_ts), ingest_batch_id) AS b
+            FROM hour_readings GROUP BY ingest_batch_id),
+copies AS (
+    SELECT station_id, sample_datetime, ingest_batch_id, b, coalesce(delay_veh_hours, 0) AS delay,
+           lag(coalesce(delay_veh_hours, 0)) OVER (PARTITION BY station_id, sample_datetime ORDER BY b) AS old
+    FROM (SELECT *, {_MEASURES} FROM scaled) JOIN batches USING (ingest_batch_id)),
+moved AS (
+    SELECT ingest_batch_id, b, CAST(year(sample_datetime) AS INTEGER) AS year,
+           count(*) FILTER (old IS NULL) AS new_hours, coalesce(sum(delay) FILTER (old IS NULL), 0) AS added_delay,
+           count(*) FILTER (old <> delay) AS revised_hours, coalesce(sum(delay - old), 0) AS revised_delay
+    FROM copies GROUP BY ALL)
+SELECT * EXCLUDE (b), sum(added_delay + revised_delay) OVER (PARTITION BY year ORDER BY b) AS total_delay FROM moved"""
+
+FILL_MISSING_HOURS = _with(*_FACT_CHAIN, _MAINLINE) + """, hours AS (
+    SELECT station_id, hour, sum(delay_veh_hours) AS delay FROM mainline GROUP BY ALL),
+span AS (
+    SELECT station_id, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM hours GROUP BY station_id),
+filled AS (
+    SELECT station_id, year(hour) AS year, delay,
+           avg(CAST(delay AS DOUBLE)) OVER (PARTITION BY station_id, year(hour), hour(hour), isodow(hour) > 5) AS usual
+    FROM span LEFT JOIN hours USING (station_id, hour))
+SELECT station_id, CAST(year AS INTEGER) AS year, count(*) AS span_hours, count(delay) AS known_hours,
+       count(*) FILTER (delay IS NULL AND usual IS NOT NULL) AS filled_hours, sum(delay) AS measured_delay,
+       sum(coalesce(CAST(delay AS DOUBLE), usual)) AS complete_delay
+FROM filled GROUP BY ALL"""
+
 # Every reference statement, by the name of the job it checks.
 BY_JOB = {
+    "congestion_episodes": CONGESTION_EPISODES,
+    "detector_outages": DETECTOR_OUTAGES,
+    "station_delay_trend": STATION_DELAY_TREND,
+    "explain_total_revisions": EXPLAIN_TOTAL_REVISIONS,
+    "fill_missing_hours": FILL_MISSING_HOURS,
     "merge_staging_batches": MERGE_STAGING_BATCHES,
     "dedupe_batch": DEDUPE_LATEST_BATCH,
     "station_latest_attributes": STATION_LATEST_ATTRIBUTES,

@@ -142,12 +142,16 @@ def top_bottlenecks(rollup: DataFrame, stations: DataFrame, dim_district: DataFr
             .orderBy(*bottleneck_order()))
 
 
-def district_summary(rollup: DataFrame, dim_date: DataFrame, dim_district: DataFrame) -> DataFrame:
-    """Districts by year and month: stations and days observed, speed, delay, flow, distance."""
+def district_summary(rollup: DataFrame, dim_date: DataFrame, dim_district: DataFrame,
+                     station_key: tuple[str, ...] = ("station_id",)) -> DataFrame:
+    """Districts by year and month: stations and days observed, speed, delay, flow, distance.
+
+    ``station_key`` says what counts as one station (a station, or each of its versions).
+    """
     dates = F.broadcast(dim_date.select("date_key", "year", "month", "month_name"))
     agg = (_in_districts(rollup).join(dates, "date_key")
            .groupBy("year", "month", "month_name", "district")
-           .agg(F.countDistinct("station_id").alias("stations_observed"),
+           .agg(F.countDistinct(*station_key).alias("stations_observed"),
                 F.countDistinct("date_key").alias("days_observed"),
                 _mean_double("avg_speed_mph").alias("avg_speed_mph"),
                 F.sum("total_delay_veh_hours").alias("total_delay_veh_hours"),
@@ -236,3 +240,22 @@ def peak_period_delay(fact: DataFrame, dim_time_of_day: DataFrame,
     return agg.join(districts, "district").select(
         "year", "month", "district", "district_name", "region", "peak_period",
         "avg_speed_mph", "total_delay_veh_hours", "hourly_rows")
+
+
+def stored_views(fact: DataFrame, rollup: DataFrame, stations: DataFrame, dim_date: DataFrame,
+                 dim_time_of_day: DataFrame, dim_district: DataFrame,
+                 dim_holiday: DataFrame) -> dict[str, DataFrame]:
+    """The five views over a stored fact, its rollup by station version, and the station dimension.
+
+    Bottlenecks are those of current versions; days under closed versions drop out.
+    """
+    current = stations.filter("is_current")
+    of_current = rollup.join(current.select("station_id", F.col("effective_from").alias("version_from")),
+                             ["station_id", "version_from"], "left_semi")
+    return {
+        "wait_by_freeway_hour": wait_by_freeway_hour(fact, dim_date, dim_district, dim_time_of_day),
+        "holiday_vs_normal": holiday_vs_normal(rollup, dim_date, dim_district, dim_holiday),
+        "day_vs_night": day_vs_night(fact, dim_date, dim_district),
+        "top_bottlenecks": top_bottlenecks(of_current, current, dim_district),
+        "district_summary": district_summary(rollup, dim_date, dim_district, ("station_id", "version_from")),
+    }
