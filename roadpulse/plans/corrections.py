@@ -37,7 +37,7 @@ def apply_corrections(wh: StoredWarehouse) -> DataFrame:
         fact = wh.read("fact", parts).join(new, KEY, "left")
         fact = fact.withColumns({c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)) for c in VALUES})
         _refresh_dates(wh, fact, changed.select("date_key").distinct(), parts)
-        wh.replace("fact", fact.select(*load._names("fact")))
+        wh.replace("fact", fact.select(*load.column_names("fact")))
     shown = {"speed": "avg_speed_mph", "flow": "total_flow_veh", "delay": "delay_veh_hours"}
     return changed.select(*KEY, F.col("old.ingest_batch_id").alias("old_batch"), F.col("new.ingest_batch_id").alias("new_batch"),
                           *[F.col(f"{side}.{c}").alias(f"{side}_{name}") for name, c in shown.items() for side in ("old", "new")])

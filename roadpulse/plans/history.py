@@ -53,7 +53,7 @@ def build_dimensions(wh: StoredWarehouse, raw: DataFrame, meta: DataFrame | None
               **{name: F.col(f"latest.{field}") for name, field in load.LATEST_READING_FIELDS.items()}}
     rows = named.join(held, ["station_id", "effective_from"], "left").withColumns(values)
     base = F.coalesce(held.select(F.max("station_sk")).scalar(), F.lit(0))
-    wh.replace("dim_station", load.number_new_rows(rows.select(*load._names("dim_station")), "station_sk", base))
+    wh.replace("dim_station", load.number_new_rows(rows.select(*load.column_names("dim_station")), "station_sk", base))
 
     opened = versions.where("freeway is not null and direction_of_travel is not null").groupBy(
         "freeway", "direction_of_travel", F.col("effective_from").alias("created_at")).agg(F.min("district").alias("district"))
@@ -70,7 +70,7 @@ def build_dimensions(wh: StoredWarehouse, raw: DataFrame, meta: DataFrame | None
 
 def _with_metadata(versions: DataFrame, meta: DataFrame | None, order: DataFrame) -> DataFrame:
     """Versions with the metadata that was the latest while they were current."""
-    types = dict(f.split(" ", 1) for f in load._fields(load.DIM_STATION_SCHEMA))
+    types = dict(f.split(" ", 1) for f in load.schema_fields(load.DIM_STATION_SCHEMA))
     if meta is None:
         return versions.withColumns({c: F.lit(None).cast(types[c]) for c in ENRICHED_COLUMNS}).withColumn(
             "station_name", station_placeholder_name(F.col("station_id")))
@@ -105,7 +105,7 @@ def build_facts(wh: StoredWarehouse, raw: DataFrame, order: DataFrame,
     raw = raw.withColumn("date_part", load.date_part(wh.grain))
     of_staging = raw if staged is None else raw.where(F.col("sample_part").isin(staged))
     _replace_parts(wh, "staging", top_per_key(of_staging, ["station_id", "sample_datetime"], LOAD_ORDER,
-                                              load._names("staging")), staged)
+                                              load.column_names("staging")), staged)
     of_fact = raw if facts is None else raw.where(F.col("date_part").isin(facts))
     _replace_parts(wh, "fact", _fact_history(wh, of_fact, order), facts)
     fact = wh.read("fact", facts)
