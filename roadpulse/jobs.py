@@ -23,11 +23,11 @@ from roadpulse.operators.stations import (changed_station_attributes,
                                           current_attributes_from_raw, freeway_pairs,
                                           latest_station_attributes, number_rows)
 from roadpulse.operators.versions import station_versions
-from roadpulse.plans import (corrections, history, landing, load, monitoring, patterns, reports, storage,
-                             views)
+from roadpulse.plans import (configurations, corrections, history, jams, landing, load, monitoring, patterns,
+                             reports, storage, views)
 from roadpulse.plans.model import Warehouse, latest_batch_id
 from roadpulse.schemas import ROLLUP_COLUMNS, VERSION_ROLLUP_COLUMNS
-from roadpulse.session import apply_job_settings, fresh_scratch_folder
+from roadpulse.session import apply_job_settings, fresh_scratch_folder, stored
 from roadpulse.sources import files, landed, tables
 
 # --------------------------------------------------------------------------
@@ -272,8 +272,9 @@ def day_vs_night_for_period(spark: SparkSession, root: str,
                             end_date: dt.date = dt.date(2023, 12, 31),
                             district: int | None = None) -> DataFrame:
     """Day-versus-night rows of a date range and optional district (default: 2023)."""
-    return reports.day_vs_night_for_period(day_vs_night(spark, root), start_date, end_date,
-                                           district)
+    w = Warehouse(spark, root)
+    rows = views.day_vs_night(w.fact((start_date, end_date)), w.dim_date(), w.dim_district())
+    return reports.day_vs_night_for_period(rows, start_date, end_date, district)
 
 
 def holiday_vs_weekday_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -633,3 +634,17 @@ def fill_missing_hours(spark: SparkSession, root: str) -> DataFrame:
     """Yearly delay per mainline station, measured and with missing hours filled."""
     w = Warehouse(spark, root)
     return patterns.filled_delay_totals(w.fact(), w.station_attributes())
+
+
+def freeway_jams(spark: SparkSession, root: str, max_speed=patterns.CONGESTED_BELOW_MPH,
+                 max_gap=jams.MAX_GAP_MI) -> DataFrame:
+    """Traffic jams: congested hours of neighbouring mainline stations joined into one row each."""
+    w = Warehouse(spark, root)
+    return jams.freeway_jams(w.fact(), w.station_attributes(), w.latest_snapshots(), max_speed, max_gap)
+
+
+def rebuild_station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Station versions by the metadata's effective dates, with the traffic observed under each."""
+    w = Warehouse(spark, root)
+    versions = stored(configurations.station_configurations(w.snapshots(), w.station_attributes()), "station-versions")
+    return configurations.traffic_by_configuration(versions, w.fact())

@@ -11,9 +11,12 @@ cheaply, and the only large shuffle of a job is the deduplication itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions import calendar as cal
 from roadpulse.operators import dimensions as dims
 from roadpulse.operators.dedupe import batch_times, dedupe_readings
 from roadpulse.operators.facts import flag_known_pairs, fact_rows, known_pairs_of
@@ -30,6 +33,10 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _midnight(day: dt.date) -> Column:
+    return F.lit(day).cast("timestamp_ntz")
+
+
 class Warehouse:
     """Lazily derived tables of one full load of ``root``'s raw tables."""
 
@@ -47,8 +54,21 @@ class Warehouse:
         return tables.station_snapshots(self.spark, self.root)
 
     # Staging and stations -------------------------------------------------
-    def deduped(self) -> DataFrame:
-        return dedupe_readings(self.raw())
+    def deduped(self, period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+        """One row per station-hour, of a range of dates (inclusive) if one is given.
+
+        Copies of a station-hour share their time, so the range filters the scan. Times
+        outside the calendar count as the unknown date.
+        """
+        raw = self.raw()
+        if period is not None:
+            start, end = period
+            time, day = F.col("sample_datetime"), dt.timedelta(days=1)
+            wanted = (time >= _midnight(start)) & (time < _midnight(end + day))
+            if start <= cal.UNKNOWN_DATE <= end:
+                wanted |= (time < _midnight(cal.CALENDAR_START)) | (time >= _midnight(cal.CALENDAR_END + day))
+            raw = raw.where(wanted)
+        return dedupe_readings(raw)
 
     def station_attributes(self) -> DataFrame:
         """Current tracked attributes per station (from raw rows; no deduplication pass)."""
@@ -68,12 +88,12 @@ class Warehouse:
         return batch_times(self.raw())
 
     # Fact and rollup ------------------------------------------------------
-    def flagged(self) -> DataFrame:
+    def flagged(self, period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
         """Deduplicated readings with ``pair_known``."""
-        return flag_known_pairs(self.deduped(), known_pairs_of(self.station_attributes()))
+        return flag_known_pairs(self.deduped(period), known_pairs_of(self.station_attributes()))
 
-    def fact(self) -> DataFrame:
-        return fact_rows(self.flagged())
+    def fact(self, period: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+        return fact_rows(self.flagged(period))
 
     def rollup(self) -> DataFrame:
         return daily_rollup(self.fact())

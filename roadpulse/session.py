@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: wall-clock times must never move with the
 # host zone, and AQE re-plans joins and partition counts at run time.
@@ -61,3 +61,14 @@ def shared_scratch_root(spark: SparkSession) -> str:
 def fresh_scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared scratch root for one run."""
     return f"{shared_scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared scratch root and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs only the tasks it was running.
+    """
+    folder = fresh_scratch_folder(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -56,3 +56,10 @@ def test_stored_fact_reads_only_touched_partitions(spark, tiny_root):
     load.run_batch(wh, raw, "all", datetime.datetime(2026, 1, 1))
     text = plan_text(wh.read("fact", [202401, 202402]))
     assert "PartitionFilters: [date_part" in text and "IN (202401,202402)" in text
+
+
+def test_period_reaches_the_scan(spark, tiny_root):
+    text = plan_text(jobs.day_vs_night_for_period(spark, tiny_root))
+    pushed = [line for line in text.split("\n") if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(sample_datetime,2023-01-01" in line and "LessThan(sample_datetime,2024-01-01" in line
+               for line in pushed)
