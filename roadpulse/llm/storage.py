@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.session import fresh_scratch_folder
+from roadpulse.session import stored
+
+__all__ = ["ascii_lower", "read_table", "stored"]
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -15,17 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor costs only the tasks it was running.
-    """
-    folder = fresh_scratch_folder(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def ascii_lower(column):
     """Lower-case A-Z only; null counts as the empty text."""
     return F.translate(F.coalesce(column, F.lit("")), _UPPER, _UPPER.lower())
