@@ -26,23 +26,31 @@ def _word_at(words: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _sort_directly(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
-    """Positions in order of their first ``depth`` bytes, eight at a time, only ties going on."""
+    """Positions in order of their first ``depth`` bytes, eight at a time.
+
+    Only groups that are tied so far and go on differently are sorted further, so
+    copies of one passage cost a comparison for each step, not a sort.
+    """
     at = at[np.argsort(words[at], kind="stable")]
     group = np.cumsum(np.append(0, np.diff(words[at]) != 0)) if len(at) else at
+    tied = np.flatnonzero(np.bincount(group)[group] > 1) if len(at) else at
     for done in range(8, depth, 8):
-        size = np.bincount(group)
-        tied = np.flatnonzero(size[group] > 1)
         if not len(tied):
             break
-        key = _word_at(words, at[tied] + done)
-        order = np.lexsort((key, group[tied]))
-        at[tied] = at[tied][order]
+        key, of = _word_at(words, at[tied] + done), group[tied]
+        parts = np.zeros(group[-1] + 1, bool)
+        parts[of[1:][(key[1:] != key[:-1]) & (of[1:] == of[:-1])]] = True
+        here = parts[of]
+        moved, key, of = tied[here], key[here], of[here]
+        if not len(moved):
+            continue
+        order = np.lexsort((key, of))
+        at[moved] = at[moved][order]
         key = key[order]
-        new = np.append(True, (np.diff(group[tied]) != 0) | (np.diff(key) != 0))
-        split = np.zeros(len(at), np.int64)
-        split[tied] = new
-        first = np.append(True, np.diff(group) != 0)
-        group = np.cumsum(np.where(first, 1, split)) - 1
+        starts = np.append(True, np.diff(group) != 0)
+        starts[moved[1:]] |= key[1:] != key[:-1]
+        group = np.cumsum(starts) - 1
+        tied = tied[np.bincount(group)[group[tied]] > 1]
     return at
 
 
