@@ -23,8 +23,8 @@ from roadpulse.operators.stations import (changed_station_attributes,
                                           current_attributes_from_raw, freeway_pairs,
                                           latest_station_attributes, number_rows)
 from roadpulse.operators.versions import station_versions
-from roadpulse.plans import (configurations, corrections, history, jams, landing, load, monitoring, patterns,
-                             reports, storage, views)
+from roadpulse.plans import (configurations, corrections, forecast, history, jams, landing, load, monitoring,
+                             patterns, reports, storage, views)
 from roadpulse.plans.model import Warehouse, latest_batch_id
 from roadpulse.schemas import ROLLUP_COLUMNS, VERSION_ROLLUP_COLUMNS
 from roadpulse.session import apply_job_settings, fresh_scratch_folder, stored
@@ -636,6 +636,12 @@ def fill_missing_hours(spark: SparkSession, root: str) -> DataFrame:
     return patterns.filled_delay_totals(w.fact(), w.station_attributes())
 
 
+def forecast_station_speeds(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly speeds of the coming week per mainline station, and how well the last year is predicted."""
+    w = Warehouse(spark, root)
+    return forecast.forecast_station_speeds(w.fact(), w.station_attributes())
+
+
 def freeway_jams(spark: SparkSession, root: str, max_speed=patterns.CONGESTED_BELOW_MPH,
                  max_gap=jams.MAX_GAP_MI) -> DataFrame:
     """Traffic jams: congested hours of neighbouring mainline stations joined into one row each."""
