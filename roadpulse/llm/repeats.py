@@ -4,10 +4,10 @@ Every string of ``LENGTH`` bytes that starts at two places is found, whatever
 documents it lies in. Each such string holds the same rarest part (the least
 hash among its parts of ``PART`` bytes), so equal strings meet under the hash
 of that part. Neighbouring strings with one rarest part travel together as a
-stretch. Parts that occur once are done; stretches that are equal as a whole
-are settled by counting; the remaining stretches of a part go through a suffix
-array. Where very many different stretches hold one part, they are told apart
-by whole strings instead, over many tasks.
+stretch. Parts that occur once are done. Of every other part, each different
+stretch goes through a suffix array, and two copies of it where it occurs more
+than once. A part that very many different stretches hold is too short to tell
+them apart: those are cut anew by longer parts.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from roadpulse.operators.joins import broadcast_if_small
 
 LENGTH = 200
 PART = 64
-# Different stretches of one suffix array, on average, and the most that one part may bring.
+# Stretches of one suffix array, on average, and the most different ones that one part may bring.
 STRETCHES = 4000
-MOST_OF_A_PART = 20_000
+MOST_OF_A_PART = 5000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,14 +56,14 @@ def stretches(data: np.ndarray, part: int) -> tuple[np.ndarray, ...]:
     return least[first], range_hashes(data, first, first + count + LENGTH - 1), first, count
 
 
-def _bytes(text: str | None) -> np.ndarray:
-    return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+def _bytes(text: str | bytes) -> np.ndarray:
+    return np.frombuffer(text if isinstance(text, bytes) else text.encode("utf-8", "surrogatepass"), np.uint8)
 
 
-def _find_stretches(docs: DataFrame) -> DataFrame:
+def _find_stretches(docs: DataFrame, part_length: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [stretches(_bytes(t), PART) for t in batch["text"]]
+            found = [stretches(_bytes(t), part_length) for t in batch["text"]]
             if found:
                 part, whole, first, count = (np.concatenate(x) for x in zip(*found))
                 yield pd.DataFrame({"text_key": np.repeat(batch["text_key"].to_numpy(), [len(f[0]) for f in found]),
@@ -75,9 +75,10 @@ def _find_stretches(docs: DataFrame) -> DataFrame:
 
 
 def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The bytes of stretches (part, whole, text_key, first, strings)."""
+    """The bytes of stretches (part, whole, copy, text_key, first, strings)."""
     keys = stored(wanted.select("text_key").distinct(), "repeat-keys")
-    lists = wanted.groupBy("text_key").agg(F.collect_list(F.struct("part", "whole", "first", "strings")).alias("wanted"))
+    lists = wanted.groupBy("text_key").agg(
+        F.collect_list(F.struct("part", "whole", "copy", "first", "strings")).alias("wanted"))
     texts = docs.select("text_key", "text").join(broadcast_if_small(keys), "text_key", "left_semi")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,13 +86,11 @@ def _cut_out(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             rows = []
             for text, wanted in zip(batch["text"], batch["wanted"]):
                 data = _bytes(text).tobytes()
-                rows += [(w["part"], w["whole"], data[w["first"]:w["first"] + w["strings"] + LENGTH - 1])
+                rows += [(w["part"], w["whole"], w["copy"], data[w["first"]:w["first"] + w["strings"] + LENGTH - 1])
                          for w in wanted]
-            yield pd.DataFrame(rows, columns=["part", "whole", "bytes"])
+            yield pd.DataFrame(rows, columns=["part", "whole", "copy", "bytes"])
 
-    # Documents repeated whole share their key: each stretch is needed once.
-    return texts.join(lists, "text_key").mapInPandas(cut, "part long, whole long, bytes binary").dropDuplicates(
-        ["part", "whole"])
+    return texts.join(lists, "text_key").mapInPandas(cut, "part long, whole long, copy int, bytes binary")
 
 
 def _spans(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +100,10 @@ def _spans(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _match(rows: pd.DataFrame) -> pd.DataFrame:
-    """Strings that two different stretches share, by a suffix array over all of them."""
+    """Strings that occur twice among stretches, by a suffix array over all of them.
+
+    Copies of a stretch have the same strings, so only the first one's are returned.
+    """
     pieces = rows["bytes"].tolist()
     lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) + 1
     data = np.frombuffer(b"\xff".join(pieces) + b"\xff", np.uint8)  # a byte that UTF-8 never has
@@ -112,44 +114,39 @@ def _match(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"part": [], "whole": [], "low": [], "high": []}, dtype="int64")
     low, high = _spans(found)
     piece = np.searchsorted(ends, low, "right")
+    first = rows["copy"].to_numpy()[piece] == 0
+    low, high, piece = low[first], high[first], piece[first]
     begin = (ends - lengths)[piece]
     return pd.DataFrame({"part": rows["part"].to_numpy()[piece], "whole": rows["whole"].to_numpy()[piece],
                          "low": low - begin, "high": high - begin})
 
 
-def _match_by_strings(cut: DataFrame) -> DataFrame:
-    """The same for parts with very many stretches: whole strings are counted by their hashes."""
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part, whole, data in zip(batch["part"], batch["whole"], batch["bytes"]):
-                key, _, first, _ = stretches(np.frombuffer(data, np.uint8), LENGTH)
-                yield pd.DataFrame({"part": part, "whole": whole, "low": first, "string": key.view(np.int64)})
-
-    each = stored(cut.mapInPandas(strings, "part long, whole long, low long, string long"), "repeat-strings")
-    twice = each.groupBy("string").count().where("count > 1").select("string")
-    return each.join(twice, "string", "left_semi").select("part", "whole", "low", F.col("low").alias("high"))
-
-
-def find_repeats(docs: DataFrame, most_of_a_part: int = MOST_OF_A_PART) -> DataFrame:
+def find_repeats(docs: DataFrame, most_of_a_part: int = MOST_OF_A_PART, part_length: int = PART) -> DataFrame:
     """(text_key, spans) for texts with repeated strings; spans are (low, high) string starts."""
-    found = stored(_find_stretches(docs), "repeat-stretches")
+    found = stored(_find_stretches(docs, part_length), "repeat-stretches")
     met = stored(found.groupBy("part").count().where("count > 1").select("part"), "repeat-parts")
     shared = stored(found.join(broadcast_if_small(met), "part"), "repeat-shared")
+    place = F.struct("text_key", "first", "strings")
     distinct = stored(shared.groupBy("part", "whole").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "first", "strings")).alias("one")), "repeat-distinct")
-    mixed = stored(distinct.groupBy("part").count().where("count > 1"), "repeat-mixed")
-    open_parts = distinct.join(mixed, "part").select("part", "whole", "count", "one.*")
-    few = _cut_out(docs, open_parts.where(F.col("count") <= most_of_a_part))
-    total = distinct.count()
-    bucket = F.pmod(F.xxhash64("part"), F.lit(max(1, total // STRETCHES)))
-    matches = few.withColumn("bucket", bucket).groupBy("bucket").applyInPandas(
-        lambda rows: _match(rows), "part long, whole long, low long, high long")
-    many = open_parts.where(F.col("count") > most_of_a_part)
-    if not many.isEmpty():
-        matches = matches.unionByName(_match_by_strings(_cut_out(docs, many)))
-    again = distinct.where("copies > 1").select(
-        "part", "whole", F.lit(0).cast("long").alias("low"), (F.col("one.strings") - 1).cast("long").alias("high"))
-    spans = stored(matches.unionByName(again), "repeat-matches")
+        F.count(F.lit(1)).alias("copies"), F.min(place).alias("one"), F.max(place).alias("other")), "repeat-distinct")
+    both = F.when(F.col("copies") > 1, F.array("one", "other")).otherwise(F.array("one"))
+    pieces = distinct.select("part", "whole", F.posexplode(both).alias("copy", "at")).select("part", "whole", "copy", "at.*")
+    # Parts as long as a string hold one string each, so these are never too many.
+    large = stored(distinct.groupBy("part").count().where(
+        (F.col("count") > most_of_a_part) & F.lit(part_length < LENGTH)).select("part"), "repeat-large")
+    bucket = F.pmod(F.xxhash64("part"), F.lit(max(1, pieces.count() // STRETCHES)))
+    # Documents repeated whole share their key: each stretch is needed once.
+    few = _cut_out(docs, pieces.join(large, "part", "left_anti")).withColumn("bucket", bucket).repartition(
+        "bucket").dropDuplicates(["bucket", "part", "whole", "copy"])
+    matches = few.groupBy("bucket").applyInPandas(lambda rows: _match(rows), "part long, whole long, low long, high long")
+    if not large.isEmpty():
+        cut = _cut_out(docs, pieces.join(large, "part", "left_semi")).dropDuplicates(["part", "whole", "copy"])
+        cut = stored(cut.withColumn("text_key", F.xxhash64("part", "whole", "copy")), "repeat-longer")
+        longer = find_repeats(cut.select("text_key", F.col("bytes").alias("text")), most_of_a_part, min(LENGTH, part_length + PART))
+        matches = matches.unionByName(cut.where("copy = 0").join(longer, "text_key").select(
+            "part", "whole", F.explode("spans").alias("span")).select(
+            "part", "whole", F.col("span.low").cast("long").alias("low"), F.col("span.high").cast("long").alias("high")))
+    spans = stored(matches, "repeat-matches")
     return shared.join(spans, ["part", "whole"]).groupBy("text_key").agg(F.collect_set(F.struct(
         (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("spans"))
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# Depths in bytes at which copies, which no further byte tells apart, leave the direct sort.
+COPIES_LEAVE_AT = (24, 56, 120)
+
 
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one big-endian number; zeros follow the end."""
@@ -25,24 +28,61 @@ def _word_at(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.where(inside, words[np.where(inside, at, 0)], 0)
 
 
+def common_prefixes(left: np.ndarray, right: np.ndarray, words: np.ndarray, most: int) -> np.ndarray:
+    """How many bytes are equal from each pair of positions on, exact up to ``most``.
+
+    ``left`` ascends. Where the next pair lies equally far on at both places, the count
+    goes on from there, so copies are compared once and not again from each of their bytes.
+    """
+    def same(pairs: np.ndarray, done: int) -> np.ndarray:
+        differ = _word_at(words, left[pairs] + done) ^ _word_at(words, right[pairs] + done)
+        out = np.full(len(pairs), 8)
+        odd = np.flatnonzero(differ)
+        out[odd] = sum(((differ[odd] >> np.uint64(64 - 8 * k)) == 0).astype(np.int64) for k in range(1, 8))
+        return out
+
+    count = same(np.arange(len(left)), 0)
+    step = np.diff(left)
+    goes_on = np.append((step <= 8) & (step == np.diff(right)), False) & (count == 8)
+    stops = np.flatnonzero(~goes_on)
+    equal = stops[count[stops] == 8]
+    for done in range(8, most, 8):
+        if not len(equal):
+            break
+        more = same(equal, done)
+        count[equal] += more
+        equal = equal[more == 8]
+    stop = stops[np.searchsorted(stops, np.arange(len(left)))]
+    return count[stop] + left[stop] - left
+
+
+def _all_equal(at: np.ndarray, group: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
+    """For each number of ``group``: whether its positions share ``depth`` bytes."""
+    pair = np.flatnonzero(group[1:] == group[:-1])
+    pair = pair[np.argsort(at[pair], kind="stable")]
+    short = common_prefixes(at[pair], at[pair + 1], words, depth) < depth
+    return np.bincount(group[pair[short]], minlength=group[-1] + 1) == 0
+
+
 def _sort_directly(at: np.ndarray, words: np.ndarray, depth: int) -> np.ndarray:
     """Positions in order of their first ``depth`` bytes, eight at a time, only ties going on."""
     at = at[np.argsort(words[at], kind="stable")]
     group = np.cumsum(np.append(0, np.diff(words[at]) != 0)) if len(at) else at
+    place = np.arange(len(at))  # of what is still tied
     for done in range(8, depth, 8):
-        size = np.bincount(group)
-        tied = np.flatnonzero(size[group] > 1)
-        if not len(tied):
+        tied = np.bincount(group)[group] > 1 if len(group) else np.zeros(0, bool)
+        if done in COPIES_LEAVE_AT and tied.any():
+            tied &= ~_all_equal(at[place], group, words, depth)[group]
+        place, group = place[tied], group[tied]
+        if not len(place):
             break
-        key = _word_at(words, at[tied] + done)
-        order = np.lexsort((key, group[tied]))
-        at[tied] = at[tied][order]
-        key = key[order]
-        new = np.append(True, (np.diff(group[tied]) != 0) | (np.diff(key) != 0))
-        split = np.zeros(len(at), np.int64)
-        split[tied] = new
-        first = np.append(True, np.diff(group) != 0)
-        group = np.cumsum(np.where(first, 1, split)) - 1
+        key = _word_at(words, at[place] + done)
+        mixed = np.zeros(group[-1] + 1, bool)
+        mixed[group[1:][(key[1:] != key[:-1]) & (group[1:] == group[:-1])]] = True
+        moved = np.flatnonzero(mixed[group])
+        order = moved[np.lexsort((key[moved], group[moved]))]
+        at[place[moved]], key[moved] = at[place[order]], key[order]
+        group = np.cumsum(np.append(0, (np.diff(group) != 0) | (np.diff(key) != 0)))
     return at
 
 
@@ -92,8 +132,10 @@ def repeated_starts(data: np.ndarray, room: np.ndarray, length: int) -> np.ndarr
     """
     order = suffix_array(data, length)
     order = order[room[order] >= length]
-    words = _words(data)
-    same = np.arange(max(0, len(order) - 1))
-    for done in [*range(0, length - 8, 8), length - 8]:
-        same = same[words[order[same] + done] == words[order[same + 1] + done]]
-    return np.unique(np.concatenate([order[same], order[same + 1]]))
+    before = np.full(len(data), -1)
+    before[order[1:]] = order[:-1]
+    at = np.flatnonzero(before >= 0)
+    same = at[common_prefixes(at, before[at], _words(data), length) >= length]
+    found = np.zeros(len(data), bool)
+    found[same] = found[before[same]] = True
+    return np.flatnonzero(found)

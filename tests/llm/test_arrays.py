@@ -94,3 +94,23 @@ def test_filled_sequences_hold_every_token_once():
         covered.update((key, i) for key, start, length in inside for i in range(start, start + length))
     assert covered == Counter((key, i) for length, key in pieces for i in range(length))
     assert sum(sum(x[2] for x in inside) < tier for tier, inside in sequences) <= 1
+
+
+def test_repeats_among_copies_that_differ_late():
+    """Random pieces over few letters, with copies, shifted copies and single changed bytes."""
+    made_up = np.random.default_rng(5)
+    for _ in range(150):
+        base = made_up.integers(0, made_up.integers(1, 5), made_up.integers(1, 300), dtype=np.uint8)
+        pieces = []
+        for _ in range(made_up.integers(1, 8)):
+            piece = base[made_up.integers(0, len(base)):].copy()
+            piece[made_up.integers(0, len(piece))] ^= made_up.integers(0, 2, dtype=np.uint8)
+            pieces.append(piece.tobytes() + b"\xff")
+        text, sizes = b"".join(pieces), [len(p) for p in pieces]
+        room = np.repeat(np.cumsum(sizes) - 1, sizes) - np.arange(len(text))
+        length = int(made_up.choice([9, 21, 64, 130, 200]))
+        strings = {}
+        for i in np.flatnonzero(room >= length):
+            strings.setdefault(text[i:i + length], []).append(int(i))
+        expected = sorted(i for at in strings.values() if len(at) > 1 for i in at)
+        assert repeated_starts(np.frombuffer(text, np.uint8), room, length).tolist() == expected
