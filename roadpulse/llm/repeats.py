@@ -6,8 +6,9 @@ hash among its parts of ``PART`` bytes), so equal strings meet under the hash
 of that part. Neighbouring strings with one rarest part travel together as a
 stretch. Parts that occur once are done. Of every other part, each different
 stretch goes through a suffix array, and two copies of it where it occurs more
-than once. A part that very many different stretches hold is too short to tell
-them apart: those are cut anew by longer parts.
+than once. Copies that follow each other in the same two texts go there as one
+run, since stretches overlap. A part that very many different stretches hold is
+too short to tell them apart: those are cut anew by longer parts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm.shingles import range_hashes
@@ -26,9 +27,11 @@ from roadpulse.operators.joins import broadcast_if_small
 
 LENGTH = 200
 PART = 64
-# Stretches of one suffix array, on average, and the most different ones that one part may bring.
-STRETCHES = 4000
+# Bytes of one suffix array, on average, and the most different stretches that one part may bring.
+ARRAY_BYTES = 1_000_000
 MOST_OF_A_PART = 5000
+# Runs of copies are cut wherever a text passes a multiple of this.
+RUN_BYTES = 50_000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,6 +124,34 @@ def _match(rows: pd.DataFrame) -> pd.DataFrame:
                          "low": low - begin, "high": high - begin})
 
 
+def _runs(copies: DataFrame) -> DataFrame:
+    """Stretches (part, whole, one, other) joined where the next one follows in both texts.
+
+    Returns run (an id), text_key and first of either copy, strings, and the members.
+    """
+    path = ["text_key", "other_key", "shift"]
+    follows = Window.partitionBy(*path).orderBy("first")
+    before = F.lag(F.struct("first", "strings")).over(follows)
+    begins = before.isNull() | (before["first"] + before["strings"] != F.col("first")) | (
+        F.floor(before["first"] / RUN_BYTES) != F.floor(F.col("first") / RUN_BYTES))
+    at = copies.select("part", "whole", "one.*", F.col("other.text_key").alias("other_key"),
+                       (F.col("other.first") - F.col("one.first")).alias("shift"))
+    return at.withColumn("begins", begins.cast("int")).withColumn("number", F.sum("begins").over(follows)).groupBy(
+        *path, "number").agg(
+        F.min("first").alias("start"), F.sum("strings").cast("int").alias("strings"),
+        F.collect_list(F.struct("part", "whole", "first", "strings")).alias("members")).withColumn(
+        "run", F.xxhash64(*path, "start"))
+
+
+def _of_members(matches: DataFrame, runs: DataFrame) -> DataFrame:
+    """Matches within runs as matches within the stretches they consist of."""
+    members = runs.select(F.col("run").alias("whole"), "start", F.explode("members").alias("member"))
+    offset = F.col("member.first") - F.col("start")
+    return matches.join(members, "whole").select(
+        "member.part", "member.whole", F.greatest(F.col("low") - offset, F.lit(0)).alias("low"),
+        F.least(F.col("high") - offset, F.col("member.strings") - 1).alias("high")).where("low <= high")
+
+
 def find_repeats(docs: DataFrame, most_of_a_part: int = MOST_OF_A_PART, part_length: int = PART) -> DataFrame:
     """(text_key, spans) for texts with repeated strings; spans are (low, high) string starts."""
     found = stored(_find_stretches(docs, part_length), "repeat-stretches")
@@ -129,24 +160,34 @@ def find_repeats(docs: DataFrame, most_of_a_part: int = MOST_OF_A_PART, part_len
     place = F.struct("text_key", "first", "strings")
     distinct = stored(shared.groupBy("part", "whole").agg(
         F.count(F.lit(1)).alias("copies"), F.min(place).alias("one"), F.max(place).alias("other")), "repeat-distinct")
+    mixed = stored(distinct.groupBy("part").count().where("count > 1"), "repeat-mixed")
+    runs = stored(_runs(distinct.join(mixed, "part", "left_anti")), "repeat-runs")
     both = F.when(F.col("copies") > 1, F.array("one", "other")).otherwise(F.array("one"))
-    pieces = distinct.select("part", "whole", F.posexplode(both).alias("copy", "at")).select("part", "whole", "copy", "at.*")
+    differing = distinct.join(mixed, "part").select("part", "whole", "count", F.posexplode(both).alias("copy", "at")).select(
+        "part", "whole", "count", "copy", "at.*")
     # Parts as long as a string hold one string each, so these are never too many.
-    large = stored(distinct.groupBy("part").count().where(
-        (F.col("count") > most_of_a_part) & F.lit(part_length < LENGTH)).select("part"), "repeat-large")
-    bucket = F.pmod(F.xxhash64("part"), F.lit(max(1, pieces.count() // STRETCHES)))
+    too_many = (F.col("count") > most_of_a_part) & F.lit(part_length < LENGTH)
+    ends = F.array(F.struct("text_key", F.col("start").alias("first"), "strings"), F.struct(
+        F.col("other_key").alias("text_key"), (F.col("start") + F.col("shift")).alias("first"), "strings"))
+    pieces = stored(differing.where(~too_many).drop("count").unionByName(runs.select(
+        F.col("run").alias("part"), F.col("run").alias("whole"), F.posexplode(ends).alias("copy", "at")).select(
+        "part", "whole", "copy", "at.*")), "repeat-pieces")
+    size = pieces.agg(F.sum(F.col("strings") + LENGTH)).first()[0] or 0
+    bucket = F.pmod(F.xxhash64("part"), F.lit(size // ARRAY_BYTES + 1))
     # Documents repeated whole share their key: each stretch is needed once.
-    few = _cut_out(docs, pieces.join(large, "part", "left_anti")).withColumn("bucket", bucket).repartition(
-        "bucket").dropDuplicates(["bucket", "part", "whole", "copy"])
-    matches = few.groupBy("bucket").applyInPandas(lambda rows: _match(rows), "part long, whole long, low long, high long")
-    if not large.isEmpty():
-        cut = _cut_out(docs, pieces.join(large, "part", "left_semi")).dropDuplicates(["part", "whole", "copy"])
+    cut = _cut_out(docs, pieces).withColumn("bucket", bucket).repartition("bucket").dropDuplicates(
+        ["bucket", "part", "whole", "copy"])
+    matches = stored(cut.groupBy("bucket").applyInPandas(
+        lambda rows: _match(rows), "part long, whole long, low long, high long"), "repeat-matches")
+    spans = matches.unionByName(_of_members(matches, runs))
+    many = differing.where(too_many).drop("count")
+    if not many.isEmpty():
+        cut = _cut_out(docs, many).dropDuplicates(["part", "whole", "copy"])
         cut = stored(cut.withColumn("text_key", F.xxhash64("part", "whole", "copy")), "repeat-longer")
         longer = find_repeats(cut.select("text_key", F.col("bytes").alias("text")), most_of_a_part, min(LENGTH, part_length + PART))
-        matches = matches.unionByName(cut.where("copy = 0").join(longer, "text_key").select(
+        spans = spans.unionByName(cut.where("copy = 0").join(longer, "text_key").select(
             "part", "whole", F.explode("spans").alias("span")).select(
             "part", "whole", F.col("span.low").cast("long").alias("low"), F.col("span.high").cast("long").alias("high")))
-    spans = stored(matches, "repeat-matches")
     return shared.join(spans, ["part", "whole"]).groupBy("text_key").agg(F.collect_set(F.struct(
         (F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("spans"))
 
