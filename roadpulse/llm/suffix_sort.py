@@ -16,10 +16,9 @@ COPIES_LEAVE_AT = (24, 56, 120)
 
 def _words(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one big-endian number; zeros follow the end."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
-    out = np.zeros(len(data), np.uint64)
-    for k in range(8):
-        out = (out << np.uint64(8)) | padded[k:k + len(data)]
+    out = np.concatenate([data, np.zeros(7, np.uint8)]).astype(np.uint64)
+    for held in (1, 2, 4):  # each word takes in the one that follows it
+        out = (out[:-held] << np.uint64(8 * held)) | out[held:]
     return out
 
 
