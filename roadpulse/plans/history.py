@@ -37,7 +37,10 @@ def load_history(wh: StoredWarehouse, raw: DataFrame, meta: DataFrame | None = N
     meta = load.stage_raw(wh, meta, "raw_meta") if meta is not None else None
     order = materialise(batch_times(raw))
     build_dimensions(wh, raw, meta, order)
-    build_facts(wh, raw, order)
+    copies = top_per_key(raw.withColumn("sample_part", load.sample_part(wh.grain)), [*load.HOUR, "ingest_batch_id"],
+                         LOAD_ORDER, load.column_names("staging"))
+    wh.replace("staging", copies)
+    build_facts(wh, wh.read("staging", every_copy=True), order)
     files = raw.groupBy("ingest_batch_id", "file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
     wh.replace("loaded_files", files.join(F.broadcast(order), "ingest_batch_id").select(
         "file_name", F.lit(None).cast("bigint").alias("size_bytes"), F.lit(None).cast("timestamp_ntz").alias("modified_at"),
@@ -92,22 +95,15 @@ def _with_metadata(versions: DataFrame, meta: DataFrame | None, order: DataFrame
          "station_name": F.coalesce("name", station_placeholder_name(F.col("station_id")))})
 
 
-def build_facts(wh: StoredWarehouse, raw: DataFrame, order: DataFrame,
-                parts: tuple[list[int], list[int]] | None = None) -> None:
-    """Staging, fact and rollup of all raw readings, or of some partitions only.
+def build_facts(wh: StoredWarehouse, copies: DataFrame, order: DataFrame, facts: list[int] | None = None) -> None:
+    """Fact and rollup from every batch's staged ``copies``, or only the partitions ``facts`` of both.
 
-    ``parts`` has staging and fact partitions; each is replaced whole, and one
-    that has no rows any more is emptied.
+    Each of these is replaced whole, and one that has no rows any more is emptied.
     """
-    staged, facts = parts or (None, None)
-    raw = raw.withColumns({"sample_part": load.sample_part(wh.grain),
-                           "date_key": cal.calendar_date_key(F.col("sample_datetime"))})
-    raw = raw.withColumn("date_part", load.date_part(wh.grain))
-    of_staging = raw if staged is None else raw.where(F.col("sample_part").isin(staged))
-    _replace_parts(wh, "staging", top_per_key(of_staging, ["station_id", "sample_datetime"], LOAD_ORDER,
-                                              load.column_names("staging")), staged)
-    of_fact = raw if facts is None else raw.where(F.col("date_part").isin(facts))
-    _replace_parts(wh, "fact", _fact_history(wh, of_fact, order), facts)
+    copies = copies.withColumn("date_key", cal.calendar_date_key(F.col("sample_datetime")))
+    if facts is not None:
+        copies = copies.where(load.date_part(wh.grain).isin(facts))
+    _replace_parts(wh, "fact", _fact_history(wh, copies, order), facts)
     fact = wh.read("fact", facts)
     stamps = F.broadcast(last_batch_per_date(fact, order))  # calendar days
     rollup = daily_rollup(fact, VERSION_ROLLUP_KEYS).join(stamps, "date_key").select(
@@ -116,10 +112,9 @@ def build_facts(wh: StoredWarehouse, raw: DataFrame, order: DataFrame,
     _replace_parts(wh, "rollup", rollup, facts)
 
 
-def _fact_history(wh: StoredWarehouse, raw: DataFrame, order: DataFrame) -> DataFrame:
-    """Fact rows that the batches of ``raw`` loaded one after the other."""
-    hour = ["station_id", "sample_datetime"]
-    delivered = top_per_key(raw, [*hour, "ingest_batch_id"], LOAD_ORDER, raw.columns).join(F.broadcast(order), "ingest_batch_id")
+def _fact_history(wh: StoredWarehouse, copies: DataFrame, order: DataFrame) -> DataFrame:
+    """Fact rows that the batches loaded one after the other, from each batch's copy of a station-hour."""
+    delivered = copies.join(F.broadcast(order), "ingest_batch_id")
     versions = wh.read("dim_station").select(F.col("station_id").alias("of_station"), "station_sk",
                                              F.col("effective_from").alias("version_from"), "effective_to")
     then = ((F.col("station_id") == F.col("of_station")) & (F.col("version_from") <= F.col("batch_ts"))
@@ -128,7 +123,7 @@ def _fact_history(wh: StoredWarehouse, raw: DataFrame, order: DataFrame) -> Data
                                           F.col("created_at").alias("known_from"))
     loadable = (delivered.join(versions, then).join(pairs, ["freeway", "direction_of_travel"])
                 .where("known_from <= batch_ts"))
-    first = Window.partitionBy(*hour, "station_sk").orderBy("batch_ts", "ingest_batch_id")
+    first = Window.partitionBy(*load.HOUR, "station_sk").orderBy("batch_ts", "ingest_batch_id")
     loaded = loadable.withColumn("turn", F.row_number().over(first)).where("turn = 1")
     return load.fact_columns(loaded.withColumn("loaded_at", F.col("batch_ts")), wh.grain)
 
@@ -162,8 +157,9 @@ def withdraw_batch(wh: StoredWarehouse, batch_id: str) -> DataFrame:
     meta = wh.read("raw_meta").where(F.col("ingest_batch_id") != batch_id) if wh.exists("raw_meta") else None
     facts = sorted({*facts, *_parts_of_changed_stations(wh, raw, rest, order)})
     build_dimensions(wh, rest, meta, order)
-    build_facts(wh, rest, order, (staged, facts))
-    for table in ("loaded_files", "raw_meta", "raw"):
+    copies = wh.read("staging", every_copy=True).where(F.col("ingest_batch_id") != batch_id)
+    build_facts(wh, copies, order, facts)
+    for table in ("loaded_files", "raw_meta", "staging", "raw"):
         if wh.exists(table):
             wh.clear(table, batch_id)
     return report

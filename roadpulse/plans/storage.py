@@ -19,7 +19,7 @@ def cluster(wh: StoredWarehouse, table: str, parts: list | None = None) -> None:
     Rows of one day and district go to one file. Readers see the old files until
     the new ones are complete.
     """
-    rows = wh.read(table, parts)
+    rows = wh.read(table, parts, every_copy=True)
     day = F.col("date_key") if "date_key" in rows.columns else F.to_date("sample_datetime")
     order = [F.col(PARTITIONS[table]), day, F.col("district")]
     wh.replace_as_ordered(table, rows.repartitionByRange(*order).sortWithinPartitions(*order))
