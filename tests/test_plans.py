@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import jobs
 from roadpulse.plans import load
+from roadpulse.session import apply_job_settings
 from roadpulse.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
@@ -63,3 +64,9 @@ def test_period_reaches_the_scan(spark, tiny_root):
     pushed = [line for line in text.split("\n") if "PushedFilters" in line]
     assert any("GreaterThanOrEqual(sample_datetime,2023-01-01" in line and "LessThan(sample_datetime,2024-01-01" in line
                for line in pushed)
+
+
+def test_scan_tasks_stay_small(spark):
+    apply_job_settings(spark)
+    spark.range(6_000_000).selectExpr("xxhash64(id) as v").coalesce(1).write.parquet(folder := tempfile.mkdtemp() + "/t")
+    assert spark.read.parquet(folder).rdd.getNumPartitions() >= 3  # some 48 MB in one file
