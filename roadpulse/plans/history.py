@@ -12,6 +12,7 @@ the removal of a batch:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, Window
@@ -37,9 +38,9 @@ def load_history(wh: StoredWarehouse, raw: DataFrame, meta: DataFrame | None = N
     meta = load.stage_raw(wh, meta, "raw_meta") if meta is not None else None
     order = materialise(batch_times(raw))
     build_dimensions(wh, raw, meta, order)
-    copies = top_per_key(raw.withColumn("sample_part", load.sample_part(wh.grain)), [*load.HOUR, "ingest_batch_id"],
-                         LOAD_ORDER, load.column_names("staging"))
-    wh.replace("staging", copies)
+    delivered = load.in_slices(raw, "ingest_batch_id", raw).withColumn("sample_part", load.sample_part(wh.grain))
+    wh.replace_as_ordered("staging", top_per_key(delivered, ["ingest_batch_id", "slice", *load.HOUR], LOAD_ORDER,
+                                                 load.column_names("staging")))
     build_facts(wh, wh.read("staging", every_copy=True), order)
     files = raw.groupBy("ingest_batch_id", "file_name").agg(F.count(F.lit(1)).alias("rows_loaded"))
     wh.replace("loaded_files", files.join(F.broadcast(order), "ingest_batch_id").select(
@@ -100,16 +101,16 @@ def build_facts(wh: StoredWarehouse, copies: DataFrame, order: DataFrame, facts:
 
     Each of these is replaced whole, and one that has no rows any more is emptied.
     """
-    copies = copies.withColumn("date_key", cal.calendar_date_key(F.col("sample_datetime")))
+    copies = load.dated(copies, wh.grain)
     if facts is not None:
-        copies = copies.where(load.date_part(wh.grain).isin(facts))
-    _replace_parts(wh, "fact", _fact_history(wh, copies, order), facts)
+        copies = copies.where(F.col("date_part").isin(facts))
+    _replace_parts(wh, "fact", _fact_history(wh, copies, order), facts, wh.replace_as_ordered)
     fact = wh.read("fact", facts)
     stamps = F.broadcast(last_batch_per_date(fact, order))  # calendar days
     rollup = daily_rollup(fact, VERSION_ROLLUP_KEYS).join(stamps, "date_key").select(
         *VERSION_ROLLUP_COLUMNS, "ingest_batch_id", F.col("batch_ts").alias("loaded_at"),
         load.date_part(wh.grain).alias("date_part"))
-    _replace_parts(wh, "rollup", rollup, facts)
+    _replace_parts(wh, "rollup", rollup, facts, wh.replace)
 
 
 def _fact_history(wh: StoredWarehouse, copies: DataFrame, order: DataFrame) -> DataFrame:
@@ -123,18 +124,20 @@ def _fact_history(wh: StoredWarehouse, copies: DataFrame, order: DataFrame) -> D
                                           F.col("created_at").alias("known_from"))
     loadable = (delivered.join(versions, then).join(pairs, ["freeway", "direction_of_travel"])
                 .where("known_from <= batch_ts"))
-    first = Window.partitionBy(*load.HOUR, "station_sk").orderBy("batch_ts", "ingest_batch_id")
+    loadable = load.in_slices(loadable, "date_part", copies)
+    first = Window.partitionBy("date_part", "slice", *load.HOUR, "station_sk").orderBy("batch_ts", "ingest_batch_id")
     loaded = loadable.withColumn("turn", F.row_number().over(first)).where("turn = 1")
-    return load.fact_columns(loaded.withColumn("loaded_at", F.col("batch_ts")), wh.grain)
+    return load.fact_columns(loaded.withColumn("loaded_at", F.col("batch_ts")))
 
 
-def _replace_parts(wh: StoredWarehouse, table: str, rows: DataFrame, parts: list[int] | None) -> None:
-    """Replace ``parts`` of a table with ``rows``; those without a row are emptied after the write."""
+def _replace_parts(wh: StoredWarehouse, table: str, rows: DataFrame, parts: list[int] | None,
+                   replace: Callable[[str, DataFrame], None]) -> None:
+    """``replace`` the ``parts`` of a table with ``rows``; those without a row are emptied after the write."""
     if parts is None:
-        wh.replace(table, rows)
+        replace(table, rows)
     elif parts:
         written, column = Observation(), F.col(load.PARTITIONS[table])
-        wh.replace(table, rows.observe(written, *[F.count_if(column == p).alias(str(p)) for p in parts]))
+        replace(table, rows.observe(written, *[F.count_if(column == p).alias(str(p)) for p in parts]))
         for part, count in written.get.items():
             if not count:
                 wh.clear(table, part)
