@@ -21,28 +21,42 @@ from roadpulse.schemas import VERSION_ROLLUP_COLUMNS, VERSION_ROLLUP_KEYS
 KEY = ["station_id", "version_from", "sample_datetime"]
 VALUES = ["samples", "pct_observed", "total_flow_veh", "avg_occupancy", "avg_speed_mph",
           "delay_min_per_veh", "delay_veh_hours", "vmt", "vht"]
+# Changed rows sent to every task at once, some 150 bytes each.
+CHANGED_AT_ONCE = 300_000
 
 
 def apply_corrections(wh: StoredWarehouse) -> DataFrame:
     """Give every fact row the values that staging holds for its hour, and refresh the rollup.
 
     Returns the rows that changed, with old and new speed, flow and delay. Only
-    partitions with such rows are written. The rollup goes first: after a failure
-    the fact still differs, so a second run finds and repeats the same work.
+    partitions with such rows are written, a few at a time, so that their new values
+    fit in every task and the fact need not be shuffled. The rollup goes first: after
+    a failure the fact still differs, so a second run finds and repeats the same work.
     """
     changed = materialise(_changed_rows(wh.read("fact"), wh.read("staging")))
-    parts = [r[0] for r in changed.select("date_part").distinct().collect()]
-    if parts:
-        new = changed.select(*KEY, F.struct(*[F.col(f"new.{c}") for c in VALUES]).alias("new"))
-        fact = wh.read("fact", parts).join(new, KEY, "left")
+    for parts, count in _groups(changed.groupBy("date_part").count().orderBy("date_part").collect()):
+        some, small = changed.where(F.col("date_part").isin(parts)), count <= CHANGED_AT_ONCE
+        new = some.select(*KEY, F.struct(*[F.col(f"new.{c}") for c in VALUES]).alias("new"))
+        fact = wh.read("fact", parts).join(F.broadcast(new) if small else new, KEY, "left")
         fact = fact.withColumns({c: F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)) for c in VALUES})
-        _refresh_dates(wh, fact, changed.select("date_key").distinct(), parts)
-        wh.replace("fact", fact.select(*load.column_names("fact")))
+        _refresh_dates(wh, fact, some.select("date_key").distinct(), parts)
+        (wh.replace_as_ordered if small else wh.replace)("fact", fact.select(*load.column_names("fact")))
     shown = {"speed": "avg_speed_mph", "flow": "total_flow_veh", "delay": "delay_veh_hours"}
     return changed.select(*KEY, F.col("old.ingest_batch_id").alias("old_batch"), F.col("new.ingest_batch_id").alias("new_batch"),
                           *[F.col(f"{side}.{c}").alias(f"{side}_{name}") for name, c in shown.items() for side in ("old", "new")])
 
 
+def _groups(counts: list[tuple[int, int]]) -> list[tuple[list[int], int]]:
+    """Partitions with their changed rows, in groups of at most ``CHANGED_AT_ONCE`` rows or one partition."""
+    groups: list[tuple[list[int], int]] = []
+    for part, count in counts:
+        if groups and groups[-1][1] + count <= CHANGED_AT_ONCE:
+            groups[-1] = ([*groups[-1][0], part], groups[-1][1] + count)
+        else:
+            groups.append(([part], count))
+    return groups
+
+
 def _changed_rows(fact: DataFrame, staging: DataFrame) -> DataFrame:
     """Fact rows whose values differ from those of staging, nulls being equal."""
     hour, held = ["station_id", "sample_datetime"], [*VALUES, "ingest_batch_id"]
