@@ -54,5 +54,6 @@ def load_files(wh: StoredWarehouse, lines: DataFrame, files: DataFrame, batch_id
     readings, bad_readings = landed.parse_hourly_lines(text, batch_id, run_ts)
     metadata, bad_metadata = landed.parse_meta_lines(text, batch_id, run_ts)
     wh.replace("quarantine", bad_readings.unionByName(bad_metadata).withColumn("ingest_batch_id", F.lit(batch_id)))
-    load.run_batch(wh, load.stage_raw(wh, readings), batch_id, run_ts, load.stage_raw(wh, metadata, "raw_meta"), listing=files)
+    raw, meta = load.stage_raw(wh, readings, one_batch=True), load.stage_raw(wh, metadata, "raw_meta", one_batch=True)
+    load.run_batch(wh, raw, batch_id, run_ts, meta, listing=files)
     return files
