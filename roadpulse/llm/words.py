@@ -23,7 +23,10 @@ from roadpulse.llm.pair_merge import MergeTable, merge
 KNOWN_WORDS = 250_000
 LONGEST_KEPT = 40
 CHARACTERS_AT_ONCE = 1_000_000
-_LETTERS = re.compile(r"[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+_LETTER = r"a-zß-öø-ÿ"
+_LETTER_LINES = re.compile(f"^[{_LETTER}]+$", re.MULTILINE)
+# Punctuation between a letter or digit and a space. The letter is looked for last, as that search is faster.
+_CLOSING = re.compile(rf"[!-/:-@\[-`{{-~](?<=[{_LETTER}0-9].)[!-/:-@\[-`{{-~]*(?= |\Z)")
 
 
 class WordEncoder:
@@ -63,43 +66,40 @@ class WordEncoder:
             known.clear()
             new = set().union(*split)
         known.update(self._encode_words(new))
-        ids = [b"".join([known[w] for w in words]) for words in split]
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
         for w in new:
             if len(w) > LONGEST_KEPT:
                 del known[w]
         return ids
 
     def _split(self, text: str) -> list[str]:
-        """Lower-cased words; those with a special string in any case stay as they are."""
-        lower = _ascii_lower(text)
-        words = lower.replace("\n", " ").split(" ")
+        """Lower-cased words, closing punctuation apart, as it has ids of its own.
+
+        In a text with a special string in any case, words keep their
+        punctuation, and those with such a string stay as they are.
+        """
+        lower = _ascii_lower(text).replace("\n", " ")
         if any(s in lower for s in self._special):
             written = text.replace("\n", " ").split(" ")
-            words = [w if any(s in small for s in self._special) else small for w, small in zip(written, words)]
-        return words
+            return [w if any(s in small for s in self._special) else small
+                    for w, small in zip(written, lower.split(" "))]
+        return _CLOSING.sub(r" \g<0>", lower).split(" ")
 
     def _encode_words(self, words: set[str]) -> dict[str, bytes]:
-        """A word before closing punctuation has its own ids, then those of the punctuation."""
-        parts = {}
-        for w in words:
-            stem = w.rstrip(".,;:!?")
-            parts[w] = (stem, w[len(stem):]) if stem != w and _LETTERS.fullmatch(stem) else (w,)
-        new = {p for pair in parts.values() for p in pair}.difference(self._known)
-        letters = [p for p in new if _LETTERS.fullmatch(p)]
+        letters = _LETTER_LINES.findall("\n".join(words))
         ids = self._encode_letters(letters)
-        rest = list(new.difference(letters))
-        for p, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            ids[p] = np.array(e.ids, "<u4").tobytes()
-        return {w: b"".join([ids[p] if p in ids else self._known[p] for p in pair])
-                for w, pair in parts.items()}
+        rest = list(words.difference(letters))
+        for w, e in zip(rest, self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            ids[w] = np.array(e.ids, "<u4").tobytes()
+        return ids
 
     def _encode_letters(self, words: list[str]) -> dict[str, bytes]:
         """Words of small Latin letters are one unit each: merge all of them together."""
         if not words:
             return {}
-        encoded = [w.encode("utf-8") for w in words]
-        letters = np.frombuffer(b"".join(encoded), np.uint8)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(words))
+        lines = np.frombuffer("\n".join([*words, ""]).encode("utf-8"), np.uint8)
+        ends = np.flatnonzero(lines == ord("\n"))
+        letters, lengths = lines[lines != ord("\n")], np.diff(ends, prepend=-1) - 1
         symbols = self._byte[letters]
         last = np.cumsum(lengths) - 1
         symbols[last] = self._last_byte[letters[last]]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 from collections import Counter
 
 import numpy as np
@@ -33,6 +34,20 @@ def test_word_ids_equal_the_library():
     assert [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(path).encode(texts)] == expected
 
 
+def test_word_ids_with_any_closing_punctuation_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = random_texts(5000, string.punctuation + "  aést1É²ª\u0338\u0301”\t\n", 40, seed=5)
+    texts += ["it's, 'll. <|endoftext|>, a. B!", "a<|endoftext|> b.", "x=\u0338 y, \u0338", "a.\n", "a,b. 3.14. 5%"]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, "<u4").tolist() for x in WordEncoder(path).encode(texts)] == expected
+
+
+def test_a_word_is_known_once_whatever_punctuation_closes_it():
+    encoder = WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder.encode(["road road. Road, road###\nroad"])
+    assert set(encoder._known) == {"road", ".", ",", "###"}
+
+
 def test_piece_counts_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ODD_TEXTS + random_texts(3000, "thena io123.\n ▁", 60) + random_texts(3, "then", 4000)
